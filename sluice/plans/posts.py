@@ -411,3 +411,65 @@ def redeliveries_dropped(posts: DataFrame, horizon_s: int = 86400) -> DataFrame:
 def stream_dedupe_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts without redeliveries inside a 24-hour horizon."""
     return redeliveries_dropped(statuses(spark, tables_dir))
+
+
+# --- reply threads and hashtag clusters -------------------------------------
+
+
+def _reply_forest(posts: DataFrame) -> DataFrame:
+    """One node per post with its parent, when the parent post is in the table."""
+    nodes = posts.groupBy("status_id").agg(
+        F.first("in_reply_to_status_id", ignorenulls=True).alias("reply_to"),
+        F.first("author.user_id", ignorenulls=True).alias("user_id"),
+    )
+    ids = nodes.select(F.col("status_id").alias("_pid"))
+    return nodes.join(ids, nodes["reply_to"] == ids["_pid"], "left").select(
+        F.col("status_id").alias("id"), F.col("_pid").alias("parent"), "user_id"
+    )
+
+
+def reply_thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post: its depth in its reply thread and the thread's root post."""
+    from sluice.operators.graph import chain_roots
+
+    forest = _reply_forest(statuses(spark, tables_dir))
+    roots = chain_roots(forest.select("id", "parent"))
+    return roots.select(F.col("id").alias("status_id"), "depth", F.col("root").alias("root_status_id"))
+
+
+def reply_thread_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reply thread with at least one reply: posts, deepest level and distinct authors."""
+    from sluice.operators.graph import chain_roots
+
+    forest = _reply_forest(statuses(spark, tables_dir))
+    roots = chain_roots(forest.select("id", "parent")).where(F.col("root").isNotNull())
+    authors = statuses(spark, tables_dir).select(F.col("status_id").alias("id"), F.col("author.user_id").alias("uid"))
+    sizes = roots.groupBy(F.col("root").alias("root_status_id")).agg(
+        F.count(F.lit(1)).alias("posts"), F.max("depth").cast("int").alias("max_depth")
+    ).where(F.col("posts") >= 2)
+    distinct_authors = roots.join(authors, "id").groupBy(F.col("root").alias("root_status_id")).agg(
+        F.count_distinct("uid").alias("authors")
+    )
+    return sizes.join(distinct_authors, "root_status_id", "left").select(
+        "root_status_id", "posts", "max_depth", F.coalesce(F.col("authors"), F.lit(0)).cast("bigint").alias("authors")
+    )
+
+
+def hashtag_cooccurrence_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags of English posts grouped into clusters linked by sharing a post.
+
+    Each post links its hashtags to the post's smallest hashtag (a star, so
+    a post with many hashtags adds edges linear in their number); the stars
+    connect exactly the same clusters as all pairs would.
+    """
+    from sluice.operators.graph import connected_components
+
+    tags = _english(statuses(spark, tables_dir)).select(P.hashtags(F.col("text")).alias("tags"))
+    tags = tags.where(F.size("tags") > 0).select(F.array_min("tags").alias("hub"), F.explode("tags").alias("tag"))
+    edges = tags.where(F.col("tag") != F.col("hub")).select(F.col("tag").alias("src"), F.col("hub").alias("dst"))
+    vertices = tags.select(F.col("tag").alias("v"))
+    comps = connected_components(edges, vertices)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comps.join(sizes, "component").select(
+        F.col("v").alias("hashtag"), F.col("component").alias("cluster"), F.col("cluster_size").cast("bigint")
+    )
