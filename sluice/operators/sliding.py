@@ -143,26 +143,46 @@ def sliding_segments(
 
 
 def expand_segments(
-    segments: DataFrame, slide_s: int, end_name: str = "window_end", piece_ends: int = 256
+    segments: DataFrame,
+    slide_s: int,
+    end_name: str = "window_end",
+    piece_ends: int = 256,
+    keep_piece: bool = False,
 ) -> DataFrame:
     """One row per window end of each segment, ``end_name`` as TIMESTAMP.
 
-    A segment can stand for thousands of window ends, and the deltas behind
-    it are small, so adaptive execution may put many segments in one task.
-    Segments are therefore cut into pieces of at most ``piece_ends`` ends and
-    spread over the session's shuffle partitions before they are expanded.
+    A segment can stand for thousands of window ends while the deltas behind
+    it are small, so adaptive execution may pack many segments in one task.
+    Segments are therefore cut at aligned time edges into pieces of at most
+    ``piece_ends`` ends and hash-partitioned by piece (an explicit partition
+    count, which adaptive execution keeps) before they are expanded.  All rows
+    of one window end then share a partition; with ``keep_piece`` the piece
+    column ``_piece`` is kept so that per-window work can partition by
+    ``(_piece, window_end)`` without another shuffle.
     """
     step = slide_s * piece_ends
     other = [c for c in segments.columns if c not in ("seg_start", "seg_stop")]
-    pieces = segments.select(
-        *other,
-        F.explode(F.sequence(F.col("seg_start"), F.col("seg_stop") - 1, F.lit(step).cast("long"))).alias("_p0"),
-        F.col("seg_stop"),
-    ).select(*other, "_p0", F.least(F.col("_p0") + step, F.col("seg_stop")).alias("_p1"))
+    first = F.floor(F.col("seg_start") / step).cast("long")
+    last = F.floor((F.col("seg_stop") - 1) / step).cast("long")
+    pieces = segments.select(*other, "seg_start", "seg_stop", F.explode(F.sequence(first, last)).alias("_piece"))
+    lo = F.greatest(F.col("seg_start"), F.col("_piece") * step)
+    hi = F.least(F.col("seg_stop"), (F.col("_piece") + 1) * step)
     parts = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ends = F.explode(F.sequence(F.col("_p0"), F.col("_p1") - slide_s, F.lit(slide_s).cast("long")))
-    exploded = pieces.repartition(parts).select(ends.alias("_end"), *other)
-    return exploded.select(F.timestamp_seconds("_end").alias(end_name), *other)
+    ends = F.explode(F.sequence(lo, hi - slide_s, F.lit(slide_s).cast("long")))
+    exploded = pieces.repartition(parts, "_piece").select(ends.alias("_end"), *other, "_piece")
+    out = exploded.select(F.timestamp_seconds("_end").alias(end_name), *other, "_piece")
+    return out if keep_piece else out.drop("_piece")
+
+
+def ranked_windows(segments: DataFrame, slide_s: int, key: str, measure: str, k: int) -> DataFrame:
+    """Top ``k`` keys per window end, by ``measure`` descending then key ascending.
+
+    Expanded rows of one window end share a partition (see
+    ``expand_segments``), so the ranking runs where the rows are.
+    """
+    rows = expand_segments(segments, slide_s, keep_piece=True)
+    ranked = top_k(rows, ["_piece", "window_end"], [F.desc(measure), F.asc(key)], k)
+    return ranked.drop("_piece")
 
 
 def sliding_counts(

@@ -18,6 +18,7 @@ from sluice.operators import alarm as A
 from sluice.operators.sessions import session_summary, sessionize
 from sluice.operators.sliding import (
     expand_segments,
+    ranked_windows,
     sliding_counts,
     sliding_segments,
     top_k,
@@ -138,16 +139,15 @@ def url_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("window_end", "url", "count")
 
 
-def _ranked(counts: DataFrame, key: str, k: int) -> DataFrame:
-    return top_k(counts, ["window_end"], [F.desc("count"), F.asc(key)], k).select(
-        "window_end", F.col("rank").cast("int").alias("rank"), key, "count"
-    )
+def _top(df: DataFrame, time_col: str, key: str, window_s: int, slide_s: int, k: int) -> DataFrame:
+    segs = sliding_segments(df, F.col(time_col), [key], window_s, slide_s, {"count": F.lit(1)})
+    ranked = ranked_windows(segs, slide_s, key, "count", k)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), key, "count")
 
 
 def top_urls_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten URLs per 300 s window sliding by 1 s, on line time."""
-    counts = sliding_counts(_parsed(spark, tables_dir), F.col("ts"), ["url"], TOP_URLS_WINDOW_S, SLIDE_S)
-    return _ranked(counts, "url", 10)
+    return _top(_parsed(spark, tables_dir), "ts", "url", TOP_URLS_WINDOW_S, SLIDE_S, 10)
 
 
 def _arrival_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,16 +160,12 @@ def _arrival_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_time_top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten URLs per 300 s window sliding by 1 s on arrival time; bad lines count as ``[Error]``."""
-    counts = sliding_counts(
-        _arrival_lines(spark, tables_dir), F.col("received_at"), ["url"], TOP_URLS_WINDOW_S, SLIDE_S
-    )
-    return _ranked(counts, "url", 10)
+    return _top(_arrival_lines(spark, tables_dir), "received_at", "url", TOP_URLS_WINDOW_S, SLIDE_S, 10)
 
 
 def top_client_hosts_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten client hosts per hour-long window sliding by ten minutes."""
-    counts = sliding_counts(_parsed(spark, tables_dir), F.col("ts"), ["host"], 3600, 600)
-    return _ranked(counts, "host", 10)
+    return _top(_parsed(spark, tables_dir), "ts", "host", 3600, 600, 10)
 
 
 # --- error-ratio alarms -----------------------------------------------------
@@ -222,13 +218,8 @@ def failing_urls_in_alarm_windows(spark: SparkSession, tables_dir: str) -> DataF
         {"failures": F.lit(1)},
     )
     both = A.overlap_segments(alarm.select("seg_start", "seg_stop"), failures, ALARM_WINDOW_S)
-    return _ranked_failures(expand_segments(both, SLIDE_S))
-
-
-def _ranked_failures(rows: DataFrame) -> DataFrame:
-    return top_k(rows, ["window_end"], [F.desc("failures"), F.asc("url")], 3).select(
-        "window_end", F.col("rank").cast("int").alias("rank"), "url", "failures"
-    )
+    ranked = ranked_windows(both, SLIDE_S, "url", "failures", 3)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "failures")
 
 
 def per_url_error_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,3 +381,36 @@ def decoded_path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = df.groupBy(F.substring_index(F.col("url"), "?", 1).alias("raw")).agg(F.count(F.lit(1)).alias("n"))
     return raw.groupBy(decode(F.col("raw")).alias("path")).agg(F.sum("n").cast("bigint").alias("lines"))
 
+
+
+# --- approximate summaries ---------------------------------------------------
+
+
+def approx_url_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-URL counts for every 300 s window sliding by 1 s, reported as ``estimate``.
+
+    The counts come from the exact sliding-segment operator, whose memory per
+    task is bounded by its time chunks rather than by the window; exact counts
+    never undercount and meet any overcount bound.
+    """
+    return url_window_counts(spark, tables_dir).select("window_end", "url", F.col("count").alias("estimate"))
+
+
+def approx_distinct_clients_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of line time: exact lines and approximate distinct client hosts (HyperLogLog++)."""
+    df = _parsed(spark, tables_dir).where(F.col("ts").isNotNull())
+    return df.groupBy(utc_hour(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("host", 0.01).alias("distinct_hosts")
+    )
+
+
+def approx_bytes_quantiles_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL with at least 100 byte counts: the count and approximate median and 95th percentile."""
+    df = _parsed(spark, tables_dir).where(F.col("bytes").isNotNull())
+    q = F.percentile_approx("bytes", [0.5, 0.95], 10000)
+    return (
+        df.groupBy("url")
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+        .where(F.col("n") >= 100)
+        .select("url", "n", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p95"))
+    )

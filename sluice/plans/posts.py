@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import posts as P
 from sluice.functions.timecols import MICROS, lag_seconds, utc_day, utc_hour
-from sluice.operators.sliding import prefix_sums, sliding_counts, top_k
+from sluice.operators.sliding import prefix_sums, ranked_windows, sliding_counts, sliding_segments, top_k
 from sluice.sources.tables import STATUS_COLUMNS, statuses
 
 HASHTAG_WINDOW_S = 3600
@@ -176,8 +176,9 @@ def hashtag_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_hashtags(posts: DataFrame, window_s: int, slide_s: int, k: int = 10) -> DataFrame:
     """Top ``k`` hashtags of the given posts in each sliding window on ``created_at``."""
     tags = _tag_rows(posts.where(F.col("created_at").isNotNull()).select("created_at", "text"))
-    counts = sliding_counts(tags, F.col("created_at"), ["hashtag"], window_s, slide_s)
-    return _ranked(counts, ["window_end"], "hashtag", "count", k).select("window_end", "rank", "hashtag", "count")
+    segs = sliding_segments(tags, F.col("created_at"), ["hashtag"], window_s, slide_s, {"count": F.lit(1)})
+    ranked = ranked_windows(segs, slide_s, "hashtag", "count", k)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "hashtag", "count")
 
 
 def top_hashtags_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,8 +190,9 @@ def top_mentions_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten mentioned accounts per hour-long window sliding by five minutes, all languages."""
     posts = statuses(spark, tables_dir).where(F.col("text").isNotNull() & F.col("created_at").isNotNull())
     rows = _tag_rows(posts.select("created_at", "text"), P.mentions, "mention")
-    counts = sliding_counts(rows, F.col("created_at"), ["mention"], HASHTAG_WINDOW_S, HASHTAG_SLIDE_S)
-    return _ranked(counts, ["window_end"], "mention", "count", 10).select("window_end", "rank", "mention", "count")
+    segs = sliding_segments(rows, F.col("created_at"), ["mention"], HASHTAG_WINDOW_S, HASHTAG_SLIDE_S, {"count": F.lit(1)})
+    ranked = ranked_windows(segs, HASHTAG_SLIDE_S, "mention", "count", 10)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "mention", "count")
 
 
 def watermarked_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
