@@ -414,3 +414,50 @@ def approx_bytes_quantiles_per_url(spark: SparkSession, tables_dir: str) -> Data
         .where(F.col("n") >= 100)
         .select("url", "n", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p95"))
     )
+
+
+def learned_error_baseline_alarm(
+    spark: SparkSession,
+    tables_dir: str,
+    min_history_days: int = 3,
+    min_lines: int = 20,
+    deviations: float = 3.0,
+) -> DataFrame:
+    """Hourly per-server failure share judged against the server's own history at that hour of day.
+
+    For every (server, UTC hour of line time) the failure share is
+    ``failure / (success + failure)``.  Its baseline is the mean and standard
+    deviation of the shares of the same server at the same hour of day on
+    earlier days only (a window over at most one row per day, so the history
+    grows with the calendar, not with traffic).  The state is
+    ``INSUFFICIENT_DATA`` with fewer than ``min_lines`` judged lines or fewer
+    than ``min_history_days`` earlier days, ``ALARM`` when the share exceeds
+    the baseline mean by more than ``deviations`` standard deviations (and by
+    at least one failure in twenty), else ``OK``.
+    """
+    from pyspark.sql import Window
+
+    df = _parsed(spark, tables_dir).where(F.col("ts").isNotNull())
+    hourly = df.groupBy(L.server_of(F.col("file_name")).alias("server"), utc_hour(F.col("ts")).alias("hour")).agg(
+        F.count_if(F.col("status").between(200, 299)).alias("success"),
+        F.count_if(F.col("status").between(500, 599)).alias("failure"),
+    )
+    judged = F.col("success") + F.col("failure")
+    hourly = hourly.withColumn("share", F.when(judged > 0, F.col("failure") / judged)).withColumn(
+        "hour_of_day", F.hour(F.col("hour"))
+    )
+    w = Window.partitionBy("server", F.pmod(F.floor(F.unix_seconds("hour") / 3600), 24)).orderBy("hour")
+    history = w.rowsBetween(Window.unboundedPreceding, -1)
+    with_base = hourly.select(
+        "server", "hour", "success", "failure", "share",
+        F.avg("share").over(history).alias("baseline_share"),
+        F.stddev_samp("share").over(history).alias("baseline_std"),
+        F.count("share").over(history).alias("history_days"),
+    )
+    limit = F.col("baseline_share") + F.greatest(F.lit(deviations) * F.coalesce(F.col("baseline_std"), F.lit(0.0)), F.lit(0.05))
+    state = (
+        F.when((F.col("success") + F.col("failure") < min_lines) | (F.col("history_days") < min_history_days), "INSUFFICIENT_DATA")
+        .when(F.col("share") > limit, "ALARM")
+        .otherwise("OK")
+    )
+    return with_base.withColumn("state", state)

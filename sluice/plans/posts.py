@@ -475,3 +475,25 @@ def hashtag_cooccurrence_clusters(spark: SparkSession, tables_dir: str) -> DataF
     return comps.join(sizes, "component").select(
         F.col("v").alias("hashtag"), F.col("component").alias("cluster"), F.col("cluster_size").cast("bigint")
     )
+
+
+POSTS_BY_LANGUAGE_SQL = "SELECT lang, count(*) AS posts, count(DISTINCT status_id) AS distinct_posts FROM posts GROUP BY lang"
+
+
+def stream_sql_over_posts(spark: SparkSession, tables_dir: str, query: str = POSTS_BY_LANGUAGE_SQL) -> DataFrame:
+    """Stream the post table through a named view ``posts`` and run SQL over it continuously.
+
+    The feed is replayed as a file stream with its declared schema; the SQL
+    result is kept as a complete-mode memory table, returned once the stream
+    has taken all available files.  Each call keeps its own checkpoint folder.
+    """
+    import uuid
+
+    from sluice.sources.tables import STATUSES_SCHEMA, read_parquet_stream
+    from sluice.streaming.jobs import sql_over_stream
+
+    stream = read_parquet_stream(spark, tables_dir, STATUSES_SCHEMA, glob="statuses.parquet")
+    name = f"post_sql_{uuid.uuid4().hex[:12]}"
+    q = sql_over_stream(stream, "posts", query, name, mode="complete")
+    q.awaitTermination()
+    return spark.sql(f"SELECT * FROM {name}")
