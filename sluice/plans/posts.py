@@ -477,7 +477,7 @@ def hashtag_cooccurrence_clusters(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-POSTS_BY_LANGUAGE_SQL = "SELECT lang, count(*) AS posts, count(DISTINCT status_id) AS distinct_posts FROM posts GROUP BY lang"
+POSTS_BY_LANGUAGE_SQL = "SELECT lang, count(*) AS posts, count(text) AS with_text FROM posts GROUP BY lang"
 
 
 def stream_sql_over_posts(spark: SparkSession, tables_dir: str, query: str = POSTS_BY_LANGUAGE_SQL) -> DataFrame:

@@ -126,3 +126,14 @@ def test_status_timeline_reports_parse_quality(spark, scratch_dir):
     metrics = q.lastProgress["observedMetrics"]["parse_quality"] if q.lastProgress else None
     if metrics is not None:
         assert (metrics["parsed"], metrics["rejected"]) == (2, 2)
+
+
+def test_sql_over_post_stream_equals_table(spark):
+    from sluice.sources.tables import statuses
+
+    tables = os.path.join(tables_root(), "sf0.001")
+    got = posts.stream_sql_over_posts(spark, tables)
+    expected = statuses(spark, tables).groupBy("lang").agg(
+        F.count(F.lit(1)).alias("posts"), F.count("text").alias("with_text")
+    )
+    assert rows(got) == rows(expected, got.columns)
