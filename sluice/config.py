@@ -2,40 +2,38 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Checkpoint directory for ``DataFrame.checkpoint``, as the cluster names it.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every machine of the cluster can read and write.
 
-    The cluster's shared folder comes from ``spark.checkpoint.dir`` (read at
-    context start, or set later in the session conf).  Only a local session
-    with none configured gets a fresh temporary folder of its own; on a
-    cluster a missing setting is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    ``spark.checkpoint.dir`` names it, in the session's settings or in those
+    the application started with.  Where it is unset, a folder under the
+    session's warehouse directory takes its place, which the cluster shares
+    as well.  The answer is the same each time an application starts.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Directory for ``DataFrame.checkpoint``; sets it to the shared folder where none is set."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(spark))
+    return sc.getCheckpointDir()
 
 
 def stream_checkpoint(spark: SparkSession, query_name: str, location: str | None = None) -> str:
     """Checkpoint location of one streaming query: ``location``, or a folder named for the query.
 
-    Every query gets its own folder, so that two queries never share state.
+    Every query has its own folder below the shared one, at a path that stays
+    the same over restarts: Spark's own checkpoint directory would not do, as
+    Spark adds a new random folder to it each time an application starts.
     """
-    if location:
-        return location
-    root = ensure_checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/streams/{query_name}"
+    return location or f"{shared_folder(spark)}/streams/{query_name}"

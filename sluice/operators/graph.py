@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from sluice.config import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def chain_roots(nodes: DataFrame) -> DataFrame:
     """Root and depth of every node of a forest given as ``(id, parent)``.
@@ -38,7 +36,7 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
         F.col("parent").alias("ptr"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("d"),
     ).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = state.select(F.col("id").alias("_nid"), F.col("ptr").alias("_nptr"), F.col("d").alias("_nd"))
         joined = state.join(nxt, state["ptr"] == nxt["_nid"], "left")
         jump = F.col("_nptr").isNotNull() & (F.col("d") <= n)
@@ -63,34 +61,41 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Smallest vertex of each vertex's connected component.
 
     ``edges`` has ``src`` and ``dst``; ``vertices`` has ``v`` (isolated vertices
-    form components of their own).  Each round takes the minimum label over
-    a vertex's neighbours (an aggregate that combines partially, so a vertex
-    of huge degree costs no single task) and then jumps each label to its
-    label's label, which halves chains; rounds stop when no label changes.
+    form components of their own).  Two steps alternate until no edge changes:
+    the large star links every larger neighbour of a vertex to the smallest
+    vertex around it, the small star does the same for the smaller
+    neighbours.  Chains shrink by a factor each round, whatever their order.
+    The smallest neighbour comes from an aggregate that combines partially and
+    a join that Spark can split, so a vertex of huge degree costs no single task.
 
-    Returns ``v`` and ``component``.
+    Rows with a NULL end link nothing.  Returns ``v`` and ``component``.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        via = both.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("_l")), "dst").groupBy(
-            F.col("src").alias("v")
-        ).agg(F.min("_l").alias("_m"))
-        merged = labels.join(via, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
-        )
-        hop = merged.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = merged.join(hop, merged["label"] == hop["_lv"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
-        )
-        old = labels.select(F.col("v").alias("_ov"), F.col("label").alias("_ol"))
-        new = jumped.join(old, jumped["v"] == old["_ov"]).select(
-            "v", "label", (F.col("label") != F.col("_ol")).alias("_changed")
-        ).checkpoint()
-        labels = new.select("v", "label")
-        if new.where(F.col("_changed")).limit(1).count() == 0:
-            break
-    return labels.select("v", F.col("label").alias("component"))
+    ensure_checkpoint_dir(vertices.sparkSession)
+    a, b = F.col("src"), F.col("dst")
+    links = edges.where(a != b).select(F.greatest(a, b).alias("v"), F.least(a, b).alias("r")).distinct().checkpoint()
+    before = None
+    while (state := _fingerprint(links)) != before:
+        before = state
+        links = _small_star(_large_star(links)).checkpoint()
+    roots = links.select("v", F.col("r").alias("component"))
+    return vertices.select("v").distinct().join(roots, "v", "left").select(
+        "v", F.coalesce("component", "v").alias("component")
+    )
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    ends = F.array(F.struct(F.col("v").alias("a"), F.col("r").alias("b")), F.struct(F.col("r").alias("a"), F.col("v").alias("b")))
+    around = links.select(F.inline(ends))
+    smallest = around.groupBy("a").agg(F.min(F.least("a", "b")).alias("r"))
+    return around.where(F.col("b") > F.col("a")).join(smallest, "a").select(F.col("b").alias("v"), "r").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("v").agg(F.min("r").alias("m"))
+    moved = links.join(smallest, "v").where(F.col("r") != F.col("m")).select(F.col("r").alias("v"), F.col("m").alias("r"))
+    return moved.unionByName(smallest.withColumnRenamed("m", "r")).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Count and order-free hash of the links: equal for equal sets."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("v", "r"))).first())

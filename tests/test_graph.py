@@ -1,3 +1,4 @@
+import pytest
 import random
 
 from pyspark.sql import functions as F
@@ -49,3 +50,18 @@ def test_connected_components(spark):
     v = spark.createDataFrame([(x,) for x in vertices], "v string")
     got = {r.v: r.component for r in connected_components(e, v).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("length", [91, 1000])
+def test_chain_in_alternating_order_is_one_component(spark, length, monkeypatch):
+    """Vertices 0, n-1, n-2, ..., 1: plain label passing needs a round for each of them."""
+    from sluice.operators import graph
+
+    rounds = []
+    step = graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda links: rounds.append(1) or step(links))
+    order = [0, *range(length - 1, 0, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    vertices = spark.range(length).withColumnRenamed("id", "v")
+    assert {r.component for r in graph.connected_components(edges, vertices).collect()} == {0}
+    assert len(rounds) < 20
