@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, simhash
-from sluice.llm.common import table
+from sluice.llm import decontamination, language, quality, simhash, toxicity
+from sluice.llm.common import fold, table
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,3 +26,33 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint over four-word shingles and the group that four-bit links reach."""
     groups = simhash.near_duplicate_groups(table(spark, tables_dir, "documents"), radius=4, shingle=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _labelled(spark: SparkSession, tables_dir: str, label: str, folds: int) -> DataFrame:
+    """Texts with a label, less those of fold 0, which are held out."""
+    labels = table(spark, tables_dir, "labels").where(fold(F.col("doc_id"), folds) != 0).select("doc_id", label)
+    return table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the language that its whole text fits best; one document in three is held out of learning."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = language.learn(docs.where(~held_out), language.vocabulary())
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: probability of good quality; one document in five is held out of learning."""
+    model = quality.learn(_labelled(spark, tables_dir, "quality", 5))
+    docs = quality.judge(table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: probability that it is toxic; one document in five is held out of learning."""
+    model = toxicity.learn(_labelled(spark, tables_dir, "toxic", 5))
+    docs = toxicity.judge(table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
