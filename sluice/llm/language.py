@@ -14,6 +14,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -40,69 +41,140 @@ def vocabulary(folder: str | None = None) -> list[str]:
     return [p for p in pieces if p == START or LETTERS.fullmatch(p.removeprefix(START))]
 
 
-def words_of(text: str | None) -> Counter:
-    """Lower-case words with a start mark, as often as they occur."""
-    counts = Counter(LETTERS.findall((text or "").lower()))
-    out: Counter = Counter()
-    for word, n in counts.items():
-        for at in range(0, len(word), LONGEST):
-            out[(START if not at else "") + word[at : at + LONGEST]] += n
+def stretches(token: str) -> list[str]:
+    """The words inside a token without white space, start-marked, each cut into stretches of ``LONGEST`` letters."""
+    if (word := token.strip(".,;:!?")).isalpha() and len(word) <= LONGEST:
+        return [START + word]
+    out = []
+    for word in LETTERS.findall(token):
+        out.append(START + word[:LONGEST])
+        out += [word[at : at + LONGEST] for at in range(LONGEST, len(word), LONGEST)]
     return out
 
 
+class PieceTable:
+    """Ids of pieces by a hash of their letters, looked up for whole arrays at once."""
+
+    BITS, STEP, SPREAD = 20, np.uint64(1_099_511_628_211), np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, pieces: list[str]):
+        size = 1 << self.BITS
+        self.keys, self.ids, self.probes = np.zeros(size, np.uint64), np.full(size, -1), 0
+        keys = np.zeros(len(pieces), np.uint64)
+        for at, some in _by_length(pieces):
+            keys[at] = self.hash(_letters(some))[-1]
+        slot, left = self._slot(keys), np.arange(len(pieces))
+        while len(left):  # each free slot takes one of its pieces, the others try the next slot
+            at = slot[left] + self.probes & size - 1
+            free = self.ids[at] < 0
+            self.ids[at[free]] = left[free]
+            left = left[self.ids[at] != left]
+            self.probes += 1
+        used = self.ids >= 0
+        self.keys[used] = keys[self.ids[used]]
+        self.taken = np.zeros(size, bool)
+        self.taken[slot] = True
+
+    def hash(self, letters: np.ndarray) -> list[np.ndarray]:
+        """Hash of the first 1, 2, ... columns of each row."""
+        out, value = [], np.zeros(len(letters), np.uint64)
+        for column in letters.T:
+            value = value * self.STEP + column
+            out.append(value)
+        return out
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * self.SPREAD >> np.uint64(64 - self.BITS)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows whose key is a piece, and the piece's id."""
+        slot = self._slot(keys)
+        rows = np.flatnonzero(self.taken[slot])
+        keys, slot, out = keys[rows], slot[rows], np.full(len(rows), -1)
+        for probe in range(self.probes):
+            at = slot + probe & (1 << self.BITS) - 1
+            same = self.keys[at] == keys
+            out[same] = self.ids[at[same]]
+        return rows[out >= 0], out[out >= 0]
+
+
 @dataclass
 class PieceModel:
-    """Piece ids and, per language, piece probabilities; the last row is any unknown letter."""
+    """Pieces and, per language, their probabilities; the last row is any unknown letter."""
 
-    pieces: dict[str, int]
+    pieces: list[str]
     languages: list[str]
     probability: np.ndarray
 
-    def __post_init__(self):
-        self.longest = max(map(len, self.pieces), default=1)
-
-    def _ids(self, words: list[str]) -> dict[tuple[int, int], np.ndarray]:
-        """Piece id of every stretch of equally long words; -1 where it is no piece."""
-        size, find, unknown = len(words[0]), self.pieces.get, len(self.pieces)
-        return {
-            (i, j): np.array([find(w[i:j], unknown if j == i + 1 else -1) for w in words])
-            for i in range(size)
-            for j in range(i + 1, min(size, i + self.longest) + 1)
-        }
-
-    def _forward(self, words: list[str], ids: dict) -> np.ndarray:
-        size = len(words[0])
-        table = np.vstack([self.probability, np.zeros(len(self.languages))])  # id -1 has probability 0
-        alpha = np.zeros((size + 1, len(words), len(self.languages)))
+    @cached_property
+    def table(self) -> PieceTable:
+        return PieceTable(self.pieces)
+
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.pieces), default=1)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in vars(self).items() if k != "table"}
+
+    def _found(self, words: list[str]) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+        """For every stretch of equally long words: the words where it is a piece, and which one."""
+        letters, found = _letters(words), {}
+        for i in range(letters.shape[1]):
+            for n, keys in enumerate(self.table.hash(letters[:, i : i + self.longest]), 1):
+                rows, pieces = self.table.find(keys)
+                if n == 1:
+                    unknown = np.full(len(words), len(self.pieces))
+                    unknown[rows] = pieces
+                    rows, pieces = np.arange(len(words)), unknown
+                if len(rows):
+                    found[i, i + n] = rows, pieces
+        return found
+
+    def _forward(self, words: list[str], found: dict) -> np.ndarray:
+        alpha = np.zeros((len(words[0]) + 1, len(words), len(self.languages)))
         alpha[0] = 1
-        for (i, j), piece in ids.items():
-            alpha[j] += alpha[i] * table[piece]
+        for (i, j), (rows, pieces) in found.items():
+            alpha[j, rows] += alpha[i, rows] * self.probability[pieces]
         return alpha
 
-    def log_likelihood(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word in each language."""
-        out = np.zeros((len(words), len(self.languages)))
-        for at, some in _by_length(words):
-            out[at] = np.log(self._forward(some, self._ids(some))[-1] + 1e-300)
-        return out
+    def log_likelihood(self, tokens: list[str]) -> np.ndarray:
+        """Log probability of each token's words in each language, and in a last column how many there are."""
+        owners, places, words = [], [], {}
+        for i, token in enumerate(tokens):
+            for word in stretches(token):
+                owners.append(i)
+                places.append(words.setdefault(word, len(words)))
+        fit = np.ones((len(words), len(self.languages) + 1))
+        for at, some in _by_length(list(words)):
+            fit[at, :-1] = np.log(self._forward(some, self._found(some))[-1] + 1e-300)
+        if not words:
+            return np.zeros((len(tokens), fit.shape[1]))
+        return np.column_stack([np.bincount(owners, column[places], len(tokens)) for column in fit.T])
 
     def expected_counts(self, words: list[str], times: np.ndarray, language: int) -> np.ndarray:
         """How often each piece is expected in the words, over all their segmentations."""
         counts = np.zeros(len(self.probability))
-        p = np.append(self.probability[:, language], 0.0)
+        alone = PieceModel(self.pieces, self.languages[:1], self.probability[:, [language]])
+        p = self.probability[:, language]
         for at, some in _by_length(words):
-            ids = self._ids(some)
-            alpha = self._forward(some, ids)[:, :, language]
+            found = self._found(some)
+            alpha = alone._forward(some, found)[:, :, 0]
             beta = np.zeros_like(alpha)
             beta[-1] = times[at] / (alpha[-1] + 1e-300)
-            for (i, j), piece in reversed(ids.items()):
-                beta[i] += p[piece] * beta[j]
-            for (i, j), piece in ids.items():
-                known = piece >= 0
-                np.add.at(counts, piece[known], (alpha[i] * p[piece] * beta[j])[known])
+            for (i, j), (rows, pieces) in reversed(found.items()):
+                beta[i, rows] += p[pieces] * beta[j, rows]
+            for (i, j), (rows, pieces) in found.items():
+                counts += np.bincount(pieces, alpha[i, rows] * p[pieces] * beta[j, rows], len(counts))
         return counts
 
 
+def _letters(words: list[str]) -> np.ndarray:
+    """Code points of equally long words, one row each."""
+    size = len(words[0])
+    return np.array(words, f"<U{size}").view(np.uint32).reshape(-1, size).astype(np.uint64)
+
+
 def _by_length(words: list[str]) -> Iterator[tuple[list[int], list[str]]]:
     places = defaultdict(list)
     for i, w in enumerate(words):
@@ -114,7 +186,7 @@ def _by_length(words: list[str]) -> Iterator[tuple[list[int], list[str]]]:
 
 def learn(
     labelled: DataFrame, pieces: list[str], text: str = "text", label: str = "lang", key: str = "doc_id",
-    per_language: int = 1500, rounds: int = 2,
+    per_language: int = 500, rounds: int = 2,
 ) -> PieceModel:
     """Piece probabilities of every language named in ``labelled``.
 
@@ -132,8 +204,7 @@ def learn(
         .checkpoint()
     )
     languages = sorted(r.language for r in words.select("language").distinct().collect())
-    index = {p: i for i, p in enumerate(pieces)}
-    model = PieceModel(index, languages, np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1)))
+    model = PieceModel(pieces, languages, np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1)))
     for _ in range(rounds if languages else 0):
 
         def counted(parts: Iterator[pd.DataFrame], model: PieceModel = model) -> Iterator[pd.DataFrame]:
@@ -141,8 +212,8 @@ def learn(
                 for language, rows in part.groupby("language"):
                     seen: Counter = Counter()
                     for word, n in zip(rows["word"], rows["n"]):
-                        for w, k in words_of(word).items():
-                            seen[w] += n * k
+                        for w in stretches(word):
+                            seen[w] += n
                     times = np.array(list(seen.values()), dtype=float)
                     counts = model.expected_counts(list(seen), times, model.languages.index(language))
                     found = np.flatnonzero(counts)
@@ -152,7 +223,7 @@ def learn(
         counts = np.full(model.probability.shape, 0.1)
         for row in sums.agg(F.sum("n").alias("n")).toLocalIterator():
             counts[row.piece, languages.index(row.language)] += row.n
-        model = PieceModel(index, languages, counts / counts.sum(axis=0))
+        model = PieceModel(pieces, languages, counts / counts.sum(axis=0))
     return model
 
 
@@ -167,24 +238,23 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
 
     def scored(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         places: dict[str, int] = {}
-        table = np.zeros((0, len(model.languages)))
+        known = np.zeros((0, len(model.languages) + 1))
         for texts in parts:
-            counts = [words_of(t) if model.languages else Counter() for t in texts]
+            counts = [Counter((t or "").lower().split()) for t in texts]
             if len(places) > CACHE:
-                places, table = {}, table[:0]
-            new = list({w for c in counts for w in c if w not in places})
-            if new:
+                places, known = {}, known[:0]
+            if new := list({w for c in counts for w in c if w not in places}):
                 places |= {w: i for i, w in enumerate(new, len(places))}
-                table = np.vstack([table, model.log_likelihood(new)])
+                known = np.vstack([known, model.log_likelihood(new)])
             names, scores = [], []
             for c in counts:
-                if not c:
+                *fit, words = np.fromiter(c.values(), float, len(c)) @ known[[places[w] for w in c]]
+                if not words or not fit:
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                times = np.fromiter(c.values(), float, len(c))
-                fit = times @ table[[places[w] for w in c]]
-                share = np.exp((fit - fit.max()) / np.sqrt(times.sum()))
+                fit = np.array(fit)
+                share = np.exp((fit - fit.max()) / np.sqrt(words))
                 names.append(model.languages[int(fit.argmax())])
                 scores.append(float(share.max() / share.sum()))
             yield pd.DataFrame({"lang_pred": names, "score": scores})

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, language, quality, simhash, toxicity
+from sluice.config import shared_folder
+from sluice.llm import (
+    decontamination,
+    html_text,
+    language,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    url_rules,
+    warc,
+)
 from sluice.llm.common import fold, table
 
 
@@ -56,3 +70,43 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn(_labelled(spark, tables_dir, "toxic", 5))
     docs = toxicity.judge(table(spark, tables_dir, "documents").select("doc_id", "text"), model)
     return docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+#: Sites that are always allowed or blocked; the longest fitting rule decides.
+SITE_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("allow", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host, path and whether the url is allowed, by site rules and, where none fits, by unwanted words."""
+    rules = [url_rules.site_rule(*r) for r in SITE_RULES] + [url_rules.word_rule("block", w) for w in url_rules.UNWANTED.split()]
+    found = url_rules.judged(table(spark, tables_dir, "pages"), url_rules.rule_table(spark, rules))
+    return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to a new web archive in the shared folder and return what reading it back shows."""
+    path = f"{shared_folder(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write(table(spark, tables_dir, "pages"), path)
+    found = warc.read(spark.read.format("binaryFile").load(path))
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan of 4,096-token training sequences over all documents, without a source or text twice in one sequence."""
+    return packing.pack(table(spark, tables_dir, "documents"), capacity=4096)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: the article's text."""
+    return html_text.main_text(table(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector: the ten nearest others found by the projection forest."""
+    return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
