@@ -30,7 +30,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z|(?=<))",
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z|(?=<))"
+    r"|</?[a-zA-Z][^<>]*+\Z",
     re.S | re.I,
 )
 #: Elements that do not break a line of text.
@@ -168,8 +169,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     sites = pages.select(host.alias("host")).groupBy("host").agg(F.ceil(F.count("*") / PAGES).alias("parts"))
     crowded = broadcast_if_small(sites.where("parts > 1"), 100_000)
     found = F.pandas_udf(split, "place array<string>, block array<string>")(F.col(html))
-    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host.alias("host"), found.alias("b")).select("id", "url", "host", "b.*")
+    rows = pages.select(F.col(key).cast("string").alias("id"), F.col(url).alias("url"), host.alias("host"), found.alias("b")).select("id", "url", "host", "b.*")
     part = F.pmod(F.xxhash64("id", "url"), F.coalesce("parts", F.lit(1))).alias("part")
     kind = pages.schema[key].dataType.simpleString()
-    texts = rows.join(crowded, "host", "left").groupBy("host", part).applyInPandas(unrepeated, f"id {kind}, url string, text string")
-    return texts.select(F.col("id").alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))
+    texts = rows.join(crowded, "host", "left").groupBy("host", part).applyInPandas(unrepeated, "id string, url string, text string")
+    return texts.select(F.col("id").cast(kind).alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))

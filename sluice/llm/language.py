@@ -29,7 +29,7 @@ START = "▁"
 #: Longer words are cut into stretches of this many letters, each scored in full.
 LONGEST = 30
 #: Word scores that a task keeps for later texts.
-CACHE = 400_000
+CACHE = 200_000
 UNKNOWN = "und"
 
 
@@ -227,6 +227,15 @@ def learn(
     return model
 
 
+def _best(sums: np.ndarray, languages: list[str]) -> tuple[str, float]:
+    """Likeliest language and its share, from the summed log probabilities of a text and its number of words."""
+    fit, words = sums[:-1], sums[-1]
+    if not words or not languages:
+        return UNKNOWN, 0.0
+    share = np.exp((fit - fit.max()) / np.sqrt(words))
+    return languages[int(fit.argmax())], float(share.max() / share.sum())
+
+
 def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) from the whole text.
 
@@ -240,23 +249,18 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
         places: dict[str, int] = {}
         known = np.zeros((0, len(model.languages) + 1))
         for texts in parts:
-            counts = [Counter((t or "").lower().split()) for t in texts]
-            if len(places) > CACHE:
-                places, known = {}, known[:0]
-            if new := list({w for c in counts for w in c if w not in places}):
-                places |= {w: i for i, w in enumerate(new, len(places))}
-                known = np.vstack([known, model.log_likelihood(new)])
             names, scores = [], []
-            for c in counts:
-                *fit, words = np.fromiter(c.values(), float, len(c)) @ known[[places[w] for w in c]]
-                if not words or not fit:
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                fit = np.array(fit)
-                share = np.exp((fit - fit.max()) / np.sqrt(words))
-                names.append(model.languages[int(fit.argmax())])
-                scores.append(float(share.max() / share.sum()))
+            for first in range(0, len(texts), 256):  # few texts at once, as their word counts take memory
+                counts = [Counter((t or "").lower().split()) for t in texts.iloc[first : first + 256]]
+                if len(places) > CACHE:
+                    places, known = {}, known[:0]
+                if new := list({w for c in counts for w in c if w not in places}):
+                    places |= {w: i for i, w in enumerate(new, len(places))}
+                    known = np.vstack([known, model.log_likelihood(new)])
+                for c in counts:
+                    name, score = _best(np.fromiter(c.values(), float, len(c)) @ known[[places[w] for w in c]], model.languages)
+                    names.append(name)
+                    scores.append(score)
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
     guess = F.pandas_udf(scored, "lang_pred string, score double")

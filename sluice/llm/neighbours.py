@@ -25,7 +25,7 @@ from sluice.config import ensure_checkpoint_dir
 #: Vectors on which the trees are fitted, and those that a leaf keeps of them at least.
 SAMPLE, LEAST = 20_000, 8
 #: Vectors a leaf is meant to hold, and the most that one group compares.
-LEAF, GROUP = 64, 4096
+LEAF, GROUP = 256, 4096
 
 
 @dataclass
@@ -67,16 +67,19 @@ def grow(sample: np.ndarray, leaf: int, rng: np.random.Generator) -> Tree:
     return Tree(np.array(directions), np.array(thresholds), np.array(children))
 
 
-def opened_leaves(query: np.ndarray, trees: list[Tree], sizes: dict[tuple[int, int], int], enough: int) -> list[tuple[int, int]]:
-    """Leaves ``(tree, node)`` from nearest on, until they hold ``enough`` vectors."""
-    queue = [(-np.inf, t, 0) for t in range(len(trees))]
+def opened_leaves(query: np.ndarray, trees: list[Tree], sizes: dict[tuple[int, int], int], enough: float) -> list[tuple[int, int]]:
+    """Leaves ``(tree, node)`` from nearest on, until they hold ``enough`` vectors.
+
+    A branch is as far as the squared distances to the planes crossed on the way to it add up to.
+    """
+    queue = [(0.0, t, 0) for t in range(len(trees))]
     found, held = [], 0
     sides = [tree.directions @ query - tree.thresholds for tree in trees]
     while queue and held < enough:
         far, t, node = heapq.heappop(queue)
         while (links := trees[t].children[node])[0] >= 0:
             side = sides[t][node]
-            heapq.heappush(queue, (max(far, abs(side)), t, int(links[int(side <= 0)])))
+            heapq.heappush(queue, (far + side * side, t, int(links[int(side <= 0)])))
             node = int(links[int(side > 0)])
         if size := sizes.get((t, int(node)), 0):
             found.append((t, int(node)))
@@ -92,15 +95,18 @@ def usable(vector: str) -> Column:
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 6, enough: int = 6000,
+    vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 6, share: float = 0.8,
     vector: str = "embedding", key: str = "vec_id",
 ) -> DataFrame:
     """The ``k`` nearest found vectors of every query row by Euclidean distance, ties to the smaller key.
 
     Candidates are all other rows.  Rows with a NULL key, or whose vector is NULL, zero,
     of another length than most, or holds NULL or non-finite components take no part; repeated
-    keys with equal vectors count once.  ``enough`` is the number of
-    leaf members that a query looks at over all trees: more find more of the true neighbours.
+    keys with equal vectors count once.
+
+    A query opens leaves until they hold ``share`` times as many members as there are vectors, counted
+    over all trees (four leaves per tree at least).  The default finds over nine in ten true neighbours even among vectors
+    without any structure, where no index can skip much; clustered vectors need far less.
 
     Returns ``query_id``, ``rank`` (from 1), the neighbour's key as ``vec_id``, and ``score``, the distance.
     """
@@ -133,6 +139,8 @@ def nearest(
     ).checkpoint()
     sizes = {(r.tree, r.leaf): r.n for r in indexed.groupBy("tree", "leaf").agg(F.count("*").alias("n")).collect()}
 
+    enough = max(share * total, 4 * LEAF * trees)
+
     def probed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             out = [

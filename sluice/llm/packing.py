@@ -99,7 +99,7 @@ def pack(docs: DataFrame, capacity: int = 4096, folder: str | None = None) -> Da
     ``sequence_id`` and ``slot``, the piece's place in the sequence.
     """
     cluster = F.xxhash64(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), cluster.alias("cluster"), token_counts("text", folder).alias("tokens"))
+    sized = docs.select(F.col("doc_id").cast("string"), F.col("source").cast("string").alias("source"), cluster.alias("cluster"), token_counts("text", folder).alias("tokens"))
     sized = sized.where("tokens > 0").checkpoint()
     shards = max(1, math.ceil(sized.count() / SHARD))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -124,5 +124,5 @@ def pack(docs: DataFrame, capacity: int = 4096, folder: str | None = None) -> Da
 
     shard = F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(shards)).alias("shard")
     return sized.groupBy(shard).applyInPandas(
-        packed, f"doc_id {kind}, first_token long, n_tokens long, sequence_id long, slot int"
-    )
+        packed, "doc_id string, first_token long, n_tokens long, sequence_id long, slot int"
+    ).withColumn("doc_id", F.col("doc_id").cast(kind))

@@ -57,13 +57,11 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """``doc_id`` and the fingerprint of ``text`` as a signed 64-bit ``fp``."""
 
-    def hashed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            marks = np.array([fingerprint(t, shingle) for t in part["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": part["doc_id"], "fp": marks.view(np.int64)})
+    def hashed(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in parts:
+            yield pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(hashed, f"doc_id {kind}, fp long")
+    return docs.select("doc_id", F.pandas_udf(hashed, "long")(F.col("text")).alias("fp"))
 
 
 def near_duplicate_groups(docs: DataFrame, radius: int = 4, shingle: int = 4) -> DataFrame:

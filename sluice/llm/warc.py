@@ -47,7 +47,8 @@ def records(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     )
     rows = rows.join(firsts, F.col("digest") == F.col("same"), "left")
     revisits = F.col("id") != F.col("first")
-    return rows.select("id", "url", F.when(~F.coalesce(revisits, F.lit(False)), F.col("payload")).alias("payload"), "size", "digest", F.when(revisits, F.col("first")).alias("refers_to"))
+    name = F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id")
+    return rows.select(name, "url", F.when(~F.coalesce(revisits, F.lit(False)), F.col("payload")).alias("payload"), "size", "digest", F.when(revisits, F.col("first").cast("string")).alias("refers_to"))
 
 
 def _record(row, date: str) -> bytes:
