@@ -250,8 +250,8 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
         known = np.zeros((0, len(model.languages) + 1))
         for texts in parts:
             names, scores = [], []
-            for first in range(0, len(texts), 256):  # few texts at once, as their word counts take memory
-                counts = [Counter((t or "").lower().split()) for t in texts.iloc[first : first + 256]]
+            for first in range(0, len(texts), 2048):  # few texts at once, as their word counts take memory
+                counts = [Counter((t or "").lower().split()) for t in texts.iloc[first : first + 2048]]
                 if len(places) > CACHE:
                     places, known = {}, known[:0]
                 if new := list({w for c in counts for w in c if w not in places}):
