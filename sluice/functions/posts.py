@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def lang_is(lang: Column, code: str) -> Column:
-    """Exact language match: case and white space matter, NULL never matches."""
-    return F.coalesce(lang == F.lit(code), F.lit(False))
+    """Exact language match for filters: case and white space matter, NULL never passes.
+
+    A plain comparison, so that it reaches the Parquet scan.
+    """
+    return lang == F.lit(code)
 
 
 def space_tokens(text: Column) -> Column:

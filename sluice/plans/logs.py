@@ -217,7 +217,11 @@ def failing_urls_in_alarm_windows(spark: SparkSession, tables_dir: str) -> DataF
         SLIDE_S,
         {"failures": F.lit(1)},
     )
-    both = A.overlap_segments(alarm.select("seg_start", "seg_stop"), failures, ALARM_WINDOW_S)
+    # Whole incidents, not the many short segments inside them, meet the failures.
+    incidents = A.episodes(alarm, SLIDE_S).select(
+        F.unix_seconds("first_end").alias("seg_start"), (F.unix_seconds("last_end") + SLIDE_S).alias("seg_stop")
+    )
+    both = A.overlap_segments(incidents, failures, ALARM_WINDOW_S)
     ranked = ranked_windows(both, SLIDE_S, "url", "failures", 3)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "failures")
 

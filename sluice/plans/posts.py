@@ -100,7 +100,7 @@ def archive_hindi_text_capped(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def archive_rows(posts: DataFrame) -> DataFrame:
     """Posts with the archive partition columns ``lang_key`` and ``day`` (UTC arrival day)."""
-    key = F.lower(F.trim(F.col("lang")))
+    key = F.lower(F.regexp_replace("lang", r"(?U)^\s+|\s+$", ""))
     lang_key = F.when(key.isNull() | (key == ""), F.lit("unknown")).otherwise(key)
     return posts.select(*STATUS_COLUMNS, lang_key.alias("lang_key"), utc_day(F.col("received_at")).alias("day"))
 
@@ -110,14 +110,15 @@ def archive_posts_by_language_day(spark: SparkSession, tables_dir: str) -> DataF
     return archive_rows(statuses(spark, tables_dir))
 
 
-def write_archive(rows: DataFrame, path: str) -> None:
+def write_archive(rows: DataFrame, path: str, files_per_day: int = 8) -> None:
     """Write archive rows as Parquet partitioned by ``lang_key`` and ``day``.
 
     Dynamic partition overwrite replaces only the partitions present in
-    ``rows``, so rerunning days already archived replaces them.
+    ``rows``, so rerunning days already archived replaces them.  A day of one
+    language is spread over ``files_per_day`` tasks and files by post.
     """
     (
-        rows.repartition("lang_key", "day")
+        rows.repartition("lang_key", "day", F.pmod(F.xxhash64("status_id"), F.lit(files_per_day)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("lang_key", "day")
@@ -398,16 +399,19 @@ def dedupe_status_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_deliveries(statuses(spark, tables_dir))
 
 
-def redeliveries_dropped(posts: DataFrame, horizon_s: int = 86400) -> DataFrame:
+def redeliveries_dropped(posts: DataFrame, horizon_s: int = 86400, new: str | None = None) -> DataFrame:
     """Rows with no earlier delivery of the same post within ``horizon_s`` before them.
 
     Identical ``(status_id, received_at)`` rows are copies and give one row.
+    With ``new``, a BOOLEAN column, only rows where it is true are returned; the
+    others are earlier deliveries to compare with.
     """
-    distinct = posts.dropDuplicates(["status_id", "received_at"])
-    w = Window.partitionBy("status_id").orderBy("received_at")
-    prev = F.lag("received_at").over(w)
+    order = [F.col("received_at"), F.col(new)] if new else [F.col("received_at")]
+    w = Window.partitionBy("status_id").orderBy(*order)
+    distinct = posts.dropDuplicates(["status_id", "received_at", *([new] if new else [])])
     gap = lag_seconds(F.col("received_at"), F.col("_prev"))
-    return distinct.withColumn("_prev", prev).where(F.col("_prev").isNull() | (gap > horizon_s)).select(*STATUS_COLUMNS)
+    first = distinct.withColumn("_prev", F.lag("received_at").over(w)).where(F.col("_prev").isNull() | (gap > horizon_s))
+    return (first.where(F.col(new)) if new else first).select(*STATUS_COLUMNS)
 
 
 def stream_dedupe_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -483,17 +487,21 @@ POSTS_BY_LANGUAGE_SQL = "SELECT lang, count(*) AS posts, count(text) AS with_tex
 def stream_sql_over_posts(spark: SparkSession, tables_dir: str, query: str = POSTS_BY_LANGUAGE_SQL) -> DataFrame:
     """Stream the post table through a named view ``posts`` and run SQL over it continuously.
 
-    The feed is replayed as a file stream with its declared schema; the SQL
-    result is kept as a complete-mode memory table, returned once the stream
-    has taken all available files.  Each call keeps its own checkpoint folder.
+    The feed is replayed as a file stream with its declared schema, whether
+    the table is one file or a folder of them.  The SQL result is kept as a
+    table in the shared folder and returned once the stream has taken all
+    available files.  Each call has its own folders.
     """
     import uuid
 
-    from sluice.sources.tables import STATUSES_SCHEMA, read_parquet_stream
-    from sluice.streaming.jobs import sql_over_stream
+    from sluice.config import shared_folder
+    from sluice.sources.tables import STATUSES_SCHEMA, read_parquet_stream, table_path
+    from sluice.streaming.jobs import run_until_idle, sql_over_stream
 
-    stream = read_parquet_stream(spark, tables_dir, STATUSES_SCHEMA, glob="statuses.parquet")
+    # As a pattern, the path may name a file as well as a folder; a plain path must be a folder.
+    table = table_path(tables_dir, "statuses")
+    stream = read_parquet_stream(spark, f"{table[:-1]}[{table[-1]}]", STATUSES_SCHEMA)
     name = f"post_sql_{uuid.uuid4().hex[:12]}"
-    q = sql_over_stream(stream, "posts", query, name, mode="complete")
-    q.awaitTermination()
-    return spark.sql(f"SELECT * FROM {name}")
+    result = f"{shared_folder(spark)}/results/{name}"
+    run_until_idle(sql_over_stream(stream, "posts", query, name, result, mode="complete"))
+    return spark.read.parquet(result)

@@ -25,7 +25,7 @@ def test_hashtags_and_utf16_lengths(spark):
 
 def test_language_match_is_exact(spark):
     df = spark.createDataFrame([("en",), ("EN",), ("en ",), ("en-GB",), (None,)], "lang string")
-    assert [r[0] for r in df.select(P.lang_is(F.col("lang"), "en")).collect()] == [True, False, False, False, False]
+    assert [r[0] for r in df.where(P.lang_is(F.col("lang"), "en")).collect()] == ["en"]
 
 
 def test_running_length_truncates_and_skips_empty_buckets(spark):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sluice import config
 from sluice.plans import logs, posts
 from sluice.sources.tables import ACCESS_LINES_SCHEMA, STATUSES_SCHEMA, read_parquet_stream
 from sluice.streaming import jobs
@@ -78,20 +79,57 @@ def test_capped_archive_stream_equals_table(spark, scratch_dir):
     assert rows(got) == rows(expected)
 
 
-def test_top_urls_stream_closed_windows_equal_table(spark, scratch_dir):
-    src = os.path.join(scratch_dir, "landing")
+@pytest.mark.parametrize("on_arrival", [False, True])
+def test_streamed_counts_give_the_table_reports(spark, scratch_dir, on_arrival):
+    """Late lines included: every line counts in all of its windows, whenever it arrives."""
+    src, tables = os.path.join(scratch_dir, "landing"), os.path.dirname(small("access_lines"))
     land(small("access_lines"), src, 4)
-    out = os.path.join(scratch_dir, "out")
-    stream = read_parquet_stream(spark, src, ACCESS_LINES_SCHEMA, max_files_per_trigger=1)
-    day = 86400
-    jobs.run_until_idle(
-        jobs.top_urls(stream, out, lateness_s=2 * day, checkpoint=os.path.join(scratch_dir, "ck"))
-    )
-    got = spark.read.parquet(out).drop("batch_id")
-    assert got.count() > 0
-    table = logs.top_urls_sliding(spark, os.path.dirname(small("access_lines")))
-    closed = table.join(got.select("window_end").distinct(), "window_end")
-    assert rows(got) == rows(closed, got.columns)
+    for job in (jobs.url_counts, jobs.status_counts):
+        stream = read_parquet_stream(spark, src, ACCESS_LINES_SCHEMA, max_files_per_trigger=1)
+        out, ck = (os.path.join(scratch_dir, d + job.__name__) for d in ("out_", "ck_"))
+        jobs.run_until_idle(job(stream, out, on_arrival=on_arrival, checkpoint=ck))
+    top = logs.arrival_time_top_urls if on_arrival else logs.top_urls_sliding
+    alarm = logs.arrival_time_error_alarm if on_arrival else logs.error_ratio_alarm
+    got = jobs.top_from_counts(spark, os.path.join(scratch_dir, "out_url_counts"), "url", 300, 1)
+    assert same_rows(got, top(spark, tables))
+    got = jobs.alarm_from_counts(spark, os.path.join(scratch_dir, "out_status_counts"))
+    assert same_rows(got, alarm(spark, tables))
+
+
+def same_rows(a, b):
+    """Equal as multisets, compared in Spark because these reports have a row per second."""
+    b = b.select(*a.columns)
+    return a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_default_checkpoint_survives_a_restart(spark, scratch_dir, monkeypatch):
+    """Without a checkpoint path, a second run takes only new files; buckets split over batches preview once."""
+    src = os.path.join(scratch_dir, "landing")
+    paths = land(small("statuses"), os.path.join(scratch_dir, "all"), 3, bucket_s=10**-6)
+    os.makedirs(src)
+    archive, preview = os.path.join(scratch_dir, "archive"), os.path.join(scratch_dir, "preview")
+    monkeypatch.setattr(config, "shared_folder", lambda spark: os.path.join(scratch_dir, "shared"))
+    for p in paths:
+        os.link(p, os.path.join(src, os.path.basename(p)))
+        spark.sparkContext.setCheckpointDir(os.path.join(scratch_dir, "shared"))  # a new random folder, as at each start
+        jobs.run_until_idle(jobs.capture_posts(read_parquet_stream(spark, src, STATUSES_SCHEMA), archive, preview))
+    tables = os.path.dirname(small("statuses"))
+    assert rows(jobs.read_json_archive(spark, archive)) == rows(posts.capture_english_posts(spark, tables))
+    assert rows(jobs.read_previews(spark, preview)) == rows(posts.english_batch_preview(spark, tables))
+
+
+def test_streamed_deliveries_equal_the_table_report(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    land(small("statuses"), src, 4)
+    stream = read_parquet_stream(spark, src, STATUSES_SCHEMA, max_files_per_trigger=1)
+    jobs.run_until_idle(jobs.dedupe_deliveries(stream, out, checkpoint=os.path.join(scratch_dir, "ck")))
+    got = spark.read.parquet(out)
+    assert rows(got, STATUSES_SCHEMA.names) == rows(posts.stream_dedupe_statuses(spark, os.path.dirname(small("statuses"))))
+
+
+def test_language_filter_reaches_the_scan(spark, capsys):
+    posts.capture_english_posts(spark, os.path.dirname(small("statuses"))).explain("formatted")
+    assert "EqualTo(lang,en)" in capsys.readouterr().out
 
 
 def test_status_count_sql_stream_equals_table(spark, scratch_dir):
@@ -128,10 +166,15 @@ def test_status_timeline_reports_parse_quality(spark, scratch_dir):
         assert (metrics["parsed"], metrics["rejected"]) == (2, 2)
 
 
-def test_sql_over_post_stream_equals_table(spark):
+@pytest.mark.parametrize("folder", [False, True])
+def test_sql_over_post_stream_equals_table(spark, scratch_dir, folder):
+    """The table may be one file or a folder of files."""
     from sluice.sources.tables import statuses
 
     tables = os.path.join(tables_root(), "sf0.001")
+    if folder:
+        statuses(spark, tables).repartition(3).write.parquet(os.path.join(scratch_dir, "statuses.parquet"))
+        tables = scratch_dir
     got = posts.stream_sql_over_posts(spark, tables)
     expected = statuses(spark, tables).groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"), F.count("text").alias("with_text")
