@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +39,8 @@ def stream_checkpoint(spark: SparkSession, query_name: str, location: str | None
     Spark adds a new random folder to it each time an application starts.
     """
     return location or f"{shared_folder(spark)}/streams/{query_name}"
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/results/{name}-{uuid.uuid4().hex}"

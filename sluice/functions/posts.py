@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +47,26 @@ def utf16_length(text: Column) -> Column:
     ``UTF-16BE`` is used because plain ``UTF-16`` prepends a byte-order mark.
     """
     return (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("bigint")
+
+
+def _folded(text: str) -> list[str]:
+    tags = []
+    for piece in unicodedata.normalize("NFKC", text).split():
+        core = piece.lstrip("#")
+        while core and core[-1] != "_" and unicodedata.category(core[-1])[0] not in "LNM":
+            core = core[:-1]
+        if piece[0] == "#" and core:
+            tags.append("#" + core.lower())
+    return tags
+
+
+def _folded_batch(texts: pd.Series) -> pd.Series:
+    return pd.Series([_folded(t) for t in texts], dtype=object)
+
+
+def folded_hashtags(text: Column) -> Column:
+    """Hashtags in one spelling each: width, Unicode form, case and trailing punctuation do not count.
+
+    Spark has no function for Unicode normal forms, so Python sees the texts in Arrow batches.
+    """
+    return F.pandas_udf(_folded_batch, "array<string>")(text)

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.config import new_folder
 from sluice.functions import posts as P
 from sluice.functions.timecols import MICROS, lag_seconds, utc_day, utc_hour
 from sluice.operators.sliding import prefix_sums, ranked_windows, sliding_counts, sliding_segments, top_k
-from sluice.sources.tables import STATUS_COLUMNS, statuses
+from sluice.sources.tables import STATUS_COLUMNS, replay_table, statuses
 
 HASHTAG_WINDOW_S = 3600
 HASHTAG_SLIDE_S = 300
@@ -492,16 +493,52 @@ def stream_sql_over_posts(spark: SparkSession, tables_dir: str, query: str = POS
     table in the shared folder and returned once the stream has taken all
     available files.  Each call has its own folders.
     """
-    import uuid
-
-    from sluice.config import shared_folder
-    from sluice.sources.tables import STATUSES_SCHEMA, read_parquet_stream, table_path
     from sluice.streaming.jobs import run_until_idle, sql_over_stream
 
-    # As a pattern, the path may name a file as well as a folder; a plain path must be a folder.
-    table = table_path(tables_dir, "statuses")
-    stream = read_parquet_stream(spark, f"{table[:-1]}[{table[-1]}]", STATUSES_SCHEMA)
-    name = f"post_sql_{uuid.uuid4().hex[:12]}"
-    result = f"{shared_folder(spark)}/results/{name}"
-    run_until_idle(sql_over_stream(stream, "posts", query, name, result, mode="complete"))
-    return spark.read.parquet(result)
+    folder = new_folder(spark, "post_sql")
+    stream = replay_table(spark, tables_dir, "statuses")
+    run_until_idle(sql_over_stream(stream, "posts", query, "post_sql", f"{folder}/table", "complete", f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/table")
+
+
+def hourly_hashtag_rollup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly hashtag counts of English posts, kept up to date by a stream over the feed, late posts included."""
+    from sluice.streaming import jobs
+
+    folder = new_folder(spark, "hourly_hashtags")
+    stream = replay_table(spark, tables_dir, "statuses")
+    jobs.run_until_idle(jobs.hourly_hashtag_rollup(stream, f"{folder}/table", f"{folder}/checkpoint"))
+    return jobs.read_hourly_rollup(spark, f"{folder}/table")
+
+
+def normalized_hashtag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top twenty hashtags per day over all languages, with spellings of one tag counted together."""
+    posts = statuses(spark, tables_dir).where(F.col("text").isNotNull() & F.col("created_at").isNotNull())
+    tags = posts.select(utc_day(F.col("created_at")).alias("day"), F.explode(P.folded_hashtags(F.col("text"))).alias("tag"))
+    counts = tags.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("count"))
+    return _ranked(counts, ["day"], "tag", "count", 20).select("day", "rank", "tag", "count")
+
+
+def post_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post: its replies and reposts, the authors behind them, and the seconds to the first of them."""
+    parts = ["created_at", F.col("author.user_id").alias("author_id"), "in_reply_to_status_id", "repost_of_status_id"]
+    posts = statuses(spark, tables_dir).groupBy("status_id").agg(F.min_by(F.struct(*parts), "received_at").alias("p"))
+    posts = posts.select("status_id", "p.*")
+    links = F.array(
+        F.struct(F.col("in_reply_to_status_id").alias("target"), F.lit(1).alias("reply")),
+        F.struct(F.col("repost_of_status_id").alias("target"), F.lit(0).alias("reply")),
+    )
+    responses = posts.select("status_id", "created_at", "author_id", F.inline(links)).where("target <> status_id")
+    per_post = responses.groupBy("target").agg(
+        F.sum("reply").alias("replies"),
+        F.sum(1 - F.col("reply")).alias("reposts"),
+        F.count_distinct("author_id").alias("responders"),
+        F.min("created_at").alias("first"),
+    )
+    waited = (F.unix_micros("first") - F.unix_micros("created_at")) / MICROS
+    return posts.join(per_post, F.col("status_id") == F.col("target"), "left").select(
+        "status_id",
+        "author_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("replies", "reposts", "responders")],
+        waited.cast("double").alias("first_response_s"),
+    )

@@ -118,3 +118,10 @@ def read_text_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(source_dir)
+
+
+def replay_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the raw tables as a stream of its files, whether it is one file or a folder."""
+    # As a pattern, the path may name a file as well as a folder; a plain path must be a folder.
+    path = table_path(tables_dir, name)
+    return read_parquet_stream(spark, f"{path[:-1]}[{path[-1]}]", SCHEMAS[name])
