@@ -24,7 +24,7 @@ from sluice.llm.common import broadcast_if_small
 #: Words that a repeated run has at least; a power of two.
 RUN = 8
 #: Pages whose words are sorted together; larger hosts are split by a hash of the page.
-PAGES = 2000
+PAGES = 500
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
