@@ -24,8 +24,10 @@ from sluice.config import ensure_checkpoint_dir
 
 #: Vectors on which the trees are fitted, and those that a leaf keeps of them at least.
 SAMPLE, LEAST = 20_000, 8
-#: Vectors a leaf is meant to hold, and the most that one group compares.
-LEAF, GROUP = 256, 4096
+#: Leaves of a tree, which keep what a query finds in proportion to the queries, and the vectors that one group compares at most.
+LEAVES, GROUP = 64, 16_384
+#: A query looks at this many leaf members at least, counted over all trees.
+MEMBERS = 6000
 
 
 @dataclass
@@ -95,7 +97,7 @@ def usable(vector: str) -> Column:
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 6, share: float = 0.8,
+    vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 6, share: float = 0.9,
     vector: str = "embedding", key: str = "vec_id",
 ) -> DataFrame:
     """The ``k`` nearest found vectors of every query row by Euclidean distance, ties to the smaller key.
@@ -105,7 +107,7 @@ def nearest(
     keys with equal vectors count once.
 
     A query opens leaves until they hold ``share`` times as many members as there are vectors, counted
-    over all trees (four leaves per tree at least).  The default finds over nine in ten true neighbours even among vectors
+    over all trees (``MEMBERS`` at least).  The default finds over nine in ten true neighbours even among vectors
     without any structure, where no index can skip much; clustered vectors need far less.
 
     Returns ``query_id``, ``rank`` (from 1), the neighbour's key as ``vec_id``, and ``score``, the distance.
@@ -125,7 +127,7 @@ def nearest(
     sample = members.where(spot * total < SAMPLE).select("v").orderBy(F.xxhash64("v")).limit(2 * SAMPLE).collect()
     sample = np.array([r.v for r in sample]) if sample else np.zeros((1, common.size if common else 1))
     rng = np.random.default_rng(1)
-    forest = [grow(sample, max(LEAST, LEAF * len(sample) // max(total, 1)), rng) for _ in range(trees)]
+    forest = [grow(sample, max(LEAST, -(-len(sample) // LEAVES)), rng) for _ in range(trees)]
 
     def placed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -139,7 +141,7 @@ def nearest(
     ).checkpoint()
     sizes = {(r.tree, r.leaf): r.n for r in indexed.groupBy("tree", "leaf").agg(F.count("*").alias("n")).collect()}
 
-    enough = max(share * total, 4 * LEAF * trees)
+    enough = max(share * total, MEMBERS)
 
     def probed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
