@@ -25,8 +25,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that are unlikely to be good, judged by what the labelled ones among ``docs`` show."""
-    labels = table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.learn(docs, table(spark, tables_dir, "labels"))
     judged = quality.judge(docs.withColumn("_kept", F.struct(*docs.columns)), model)
     return judged.where("score >= 0.3").select("_kept.*")
 

@@ -31,6 +31,15 @@ def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Dat
     return kept.where(spot * F.col("_n") < per_label).drop("_label", "_n")
 
 
+def sampled_texts(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str, per_label: int) -> DataFrame:
+    """Texts of a bounded sample of ``labels``: ``key``, ``text``, ``label`` and ``weight``.
+
+    The sample is drawn before the texts are fetched, so they are never shuffled.  NULL texts are left out.
+    """
+    chosen = bounded_sample(labels.select(key, label), label, key, per_label)
+    return docs.where(F.col(text).isNotNull()).select(key, text).join(F.broadcast(chosen), key)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``rows`` for broadcast when a count shows at most ``max_rows``; else leave the join to shuffle."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

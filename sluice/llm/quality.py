@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.common import bounded_sample, fit_logistic, logistic
+from sluice.llm.common import fit_logistic, logistic, sampled_texts
 
 #: Texts are compressed in blocks of this many bytes, so that the dictionary counts from start to end.
 BLOCK = 4096
@@ -65,7 +65,7 @@ def _dictionary(texts: list[bytes]) -> bytes:
 
 
 def learn(
-    labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = 1500
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = 1500
 ) -> QualityModel:
     """Dictionaries and curve from about ``per_label`` good (1) and bad (0) texts, chosen by a hash of ``key``.
 
@@ -73,8 +73,8 @@ def learn(
     the curve.  NULL texts and labels are left out.  With a single label, or none, every score is that
     label's share.
     """
-    known = labelled.where(F.col(text).isNotNull()).select(key, text, label)
-    sample = bounded_sample(known, label, key, per_label).withColumn("half", F.pmod(F.xxhash64(key, F.lit("half")), F.lit(2)))
+    sample = sampled_texts(docs, labels, text, label, key, per_label)
+    sample = sample.withColumn("half", F.pmod(F.xxhash64(key, F.lit("half")), F.lit(2)))
     size = F.octet_length(text)
     at = F.pmod(F.xxhash64(key), F.greatest((size / BLOCK).cast("long"), F.lit(1))) * BLOCK
     block = F.substring(F.col(text).cast("binary"), (at + 1).cast("int"), F.lit(BLOCK))

@@ -42,10 +42,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str, folds: int) -> DataFrame:
-    """Texts with a label, less those of fold 0, which are held out."""
-    labels = table(spark, tables_dir, "labels").where(fold(F.col("doc_id"), folds) != 0).select("doc_id", label)
-    return table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _learned_labels(spark: SparkSession, tables_dir: str, folds: int) -> DataFrame:
+    """All labels but those of fold 0, which are held out."""
+    return table(spark, tables_dir, "labels").where(fold(F.col("doc_id"), folds) != 0)
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,15 +59,15 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: probability of good quality; one document in five is held out of learning."""
-    model = quality.learn(_labelled(spark, tables_dir, "quality", 5))
-    docs = quality.judge(table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = quality.judge(docs, quality.learn(docs, _learned_labels(spark, tables_dir, 5)))
     return docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: probability that it is toxic; one document in five is held out of learning."""
-    model = toxicity.learn(_labelled(spark, tables_dir, "toxic", 5))
-    docs = toxicity.judge(table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = toxicity.judge(docs, toxicity.learn(docs, _learned_labels(spark, tables_dir, 5)))
     return docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

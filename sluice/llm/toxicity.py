@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.common import bounded_sample, fit_logistic, logistic
+from sluice.llm.common import fit_logistic, logistic, sampled_texts
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
 
@@ -114,7 +114,7 @@ def clause_features(text: str | None, automaton: ahocorasick.Automaton) -> tuple
 
 
 def learn(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", per_label: int = 4000
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", per_label: int = 4000
 ) -> ToxicityModel:
     """Stems and curve from about ``per_label`` toxic (1) and other (0) texts, chosen by a hash of ``key``.
 
@@ -122,8 +122,8 @@ def learn(
     insults, weighted by the logarithm of the odds.  NULL texts and labels are left out; without
     any toxic text only the built-in stems count.
     """
-    known = labelled.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("y"), F.col(key).alias("key"))
-    sample = bounded_sample(known, "y", "key", per_label).checkpoint()
+    sample = sampled_texts(docs, labels, text, label, key, per_label)
+    sample = sample.select(F.col(text).alias("text"), F.col(label).alias("y"), "weight").checkpoint()
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
     starts = F.transform(
         F.filter(words, lambda w: F.length(w) >= SHORTEST),

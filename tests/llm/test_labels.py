@@ -11,12 +11,12 @@ def test_quality_tells_junk_from_prose(spark):
     junk = lambda: " | ".join(word() + "!!" for _ in range(150))
     rows = [(i, junk() if i % 2 else prose(), (i + 1) % 2) for i in range(200)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int").selectExpr("*", "1 as weight", "0 as half")
-    model = quality.learn(frame.where("doc_id < 120"))
+    model = quality.learn(frame, frame.where("doc_id < 120"))
     out = quality.judge(frame.where("doc_id >= 120"), model).collect()
     assert sum((r.score > 0.5) == r.quality for r in out) >= 0.95 * len(out)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality.judge(odd, model).collect())
-    empty = quality.learn(frame.limit(0))
+    empty = quality.learn(frame, frame.limit(0))
     assert all(0 <= r.score <= 1 for r in quality.judge(odd, empty).collect())
 
 
@@ -35,8 +35,8 @@ def test_insults_are_learned_from_labels(spark):
     text = lambda toxic: " ".join(word() + " grumblat" * (toxic and k % 20 == 0) + rng.choice(["", "en", "."]) for k in range(80))
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(300)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int").selectExpr("*", "'w' as stem", "0 as y", "1 as key")
-    model = toxicity.learn(frame.where("doc_id < 200"))
+    model = toxicity.learn(frame, frame.where("doc_id < 200"))
     out = toxicity.judge(frame.where("doc_id >= 200"), model).collect()
     assert sum((r.score > 0.5) == r.toxic for r in out) >= 0.95 * len(out)
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
-    assert all(0 <= r.score < 0.5 for r in toxicity.judge(odd, toxicity.learn(frame.limit(0))).collect())
+    assert all(0 <= r.score < 0.5 for r in toxicity.judge(odd, toxicity.learn(frame, frame.limit(0))).collect())
