@@ -15,6 +15,9 @@ very start and end of the value.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,6 +141,28 @@ def byte_count(bytes_text: Column) -> Column:
     return F.when(bytes_text.rlike(r"^[0-9]+$"), bytes_text.try_cast("bigint"))
 
 
+_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})|\\x([0-9A-Fa-f]{2})")
+
+
+def _unescaped(text: str | None) -> str | None:
+    if text is None or ("%" not in text and "\\x" not in text):
+        return text
+    raw = _ESCAPE.sub(lambda m: bytes([int(m[1] or m[2], 16)]), text.encode("utf-8"))
+    try:
+        return raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return text
+
+
+def _unescaped_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(_unescaped)
+
+
+def unescaped(text: Column) -> Column:
+    """Text with ``%XX`` and ``\\xXX`` escapes read as UTF-8 bytes; kept as it is where those are not valid."""
+    return F.pandas_udf(_unescaped_batch, "string")(text)
+
+
 def server_of(file_name: Column) -> Column:
     """Web server name: the log file path up to the first ``/``."""
     return F.substring_index(file_name, "/", 1)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluice.functions import logs as L
 from sluice.functions.timecols import lag_seconds, utc_day, utc_hour
@@ -361,30 +360,9 @@ def decoded_path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffle), so only distinct raw paths go through the decoder, which is a
     small vectorised Python helper; the counts are then summed per decoded path.
     """
-
-    def decode_escapes(paths):
-        # Small vectorised helper, pickled with the query: decode %XX and \xXX
-        # escapes as UTF-8, keeping a path whose bytes are not valid UTF-8.
-        import re
-
-        escape = re.compile(rb"%([0-9A-Fa-f]{2})|\\x([0-9A-Fa-f]{2})")
-
-        def one(path):
-            if path is None or ("%" not in path and "\\x" not in path):
-                return path
-            raw = escape.sub(lambda m: bytes([int(m.group(1) or m.group(2), 16)]), path.encode("utf-8"))
-            try:
-                return raw.decode("utf-8")
-            except UnicodeDecodeError:
-                return path
-
-        return paths.map(one)
-
-    decode = F.pandas_udf(decode_escapes, T.StringType())
     df = _parsed(spark, tables_dir).where(F.col("url") != "[Error]")
     raw = df.groupBy(F.substring_index(F.col("url"), "?", 1).alias("raw")).agg(F.count(F.lit(1)).alias("n"))
-    return raw.groupBy(decode(F.col("raw")).alias("path")).agg(F.sum("n").cast("bigint").alias("lines"))
-
+    return raw.groupBy(L.unescaped(F.col("raw")).alias("path")).agg(F.sum("n").cast("bigint").alias("lines"))
 
 
 # --- approximate summaries ---------------------------------------------------
