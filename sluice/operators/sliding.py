@@ -30,6 +30,8 @@ from sluice.functions.timecols import MICROS
 
 # Window ends per running-sum chunk: bounds the rows one task sorts per key.
 CHUNK_ENDS = 4096
+# Window ends that one piece of a segment stands for at most when it is expanded.
+PIECE_ENDS = 256
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
@@ -146,7 +148,7 @@ def expand_segments(
     segments: DataFrame,
     slide_s: int,
     end_name: str = "window_end",
-    piece_ends: int = 256,
+    piece_ends: int = PIECE_ENDS,
     keep_piece: bool = False,
 ) -> DataFrame:
     """One row per window end of each segment, ``end_name`` as TIMESTAMP.
@@ -160,6 +162,11 @@ def expand_segments(
     column ``_piece`` is kept so that per-window work can partition by
     ``(_piece, window_end)`` without another shuffle.
     """
+    return _expanded(_pieces(segments, slide_s, piece_ends), slide_s, end_name, keep_piece)
+
+
+def _pieces(segments: DataFrame, slide_s: int, piece_ends: int) -> DataFrame:
+    """Segments cut at piece edges, partitioned by ``_piece``."""
     step = slide_s * piece_ends
     other = [c for c in segments.columns if c not in ("seg_start", "seg_stop")]
     first = F.floor(F.col("seg_start") / step).cast("long")
@@ -168,20 +175,31 @@ def expand_segments(
     lo = F.greatest(F.col("seg_start"), F.col("_piece") * step)
     hi = F.least(F.col("seg_stop"), (F.col("_piece") + 1) * step)
     parts = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ends = F.explode(F.sequence(lo, hi - slide_s, F.lit(slide_s).cast("long")))
-    exploded = pieces.repartition(parts, "_piece").select(ends.alias("_end"), *other, "_piece")
-    out = exploded.select(F.timestamp_seconds("_end").alias(end_name), *other, "_piece")
+    return pieces.select(*other, lo.alias("seg_start"), hi.alias("seg_stop"), "_piece").repartition(parts, "_piece")
+
+
+def _expanded(pieces: DataFrame, slide_s: int, end_name: str = "window_end", keep_piece: bool = True) -> DataFrame:
+    other = [c for c in pieces.columns if c not in ("seg_start", "seg_stop", "_piece")]
+    ends = F.explode(F.sequence("seg_start", F.col("seg_stop") - slide_s, F.lit(slide_s).cast("long")))
+    out = pieces.select(ends.alias("_end"), *other, "_piece").select(F.timestamp_seconds("_end").alias(end_name), *other, "_piece")
     return out if keep_piece else out.drop("_piece")
 
 
 def ranked_windows(segments: DataFrame, slide_s: int, key: str, measure: str, k: int) -> DataFrame:
     """Top ``k`` keys per window end, by ``measure`` descending then key ascending.
 
-    Expanded rows of one window end share a partition (see
-    ``expand_segments``), so the ranking runs where the rows are.
+    Rows of one window end share a partition (see ``expand_segments``), so
+    the ranking runs where the rows are.  Where ``k`` keys hold at least some
+    count at every end of a piece, segments below that count rank nowhere in
+    it; they are dropped before they are expanded, so that rarely seen keys
+    do not cost a row per window end.
     """
-    rows = expand_segments(segments, slide_s, keep_piece=True)
-    ranked = top_k(rows, ["_piece", "window_end"], [F.desc(measure), F.asc(key)], k)
+    pieces = _pieces(segments, slide_s, PIECE_ENDS)
+    throughout = F.sum(F.col("seg_stop") - F.col("seg_start")) == slide_s * PIECE_ENDS
+    least = pieces.groupBy("_piece", key).agg(F.min(measure).alias("_least"), throughout.alias("_always")).where("_always")
+    bar = top_k(least, ["_piece"], [F.desc("_least"), F.asc(key)], k, "_nth").where(F.col("_nth") == k).select("_piece", "_least")
+    rows = pieces.join(bar, "_piece", "left").where(F.col("_least").isNull() | (F.col(measure) >= F.col("_least"))).drop("_least")
+    ranked = top_k(_expanded(rows, slide_s), ["_piece", "window_end"], [F.desc(measure), F.asc(key)], k)
     return ranked.drop("_piece")
 
 

@@ -137,14 +137,14 @@ def running_length(posts: DataFrame, keys: list[str], batch_s: int = 1) -> DataF
         _batch_index(F.col("received_at"), batch_s).alias("_b"),
         F.lit(1).cast("long").alias("total_posts"),
         P.utf16_length(F.col("text")).alias("total_chars"),
-    )
+    ).groupBy(*keys, "_b").agg(*[F.sum(c).alias(c) for c in ("total_posts", "total_chars")])
     sums = prefix_sums(b, keys, "_b", ["total_posts", "total_chars"])
     return sums.select(
         *keys,
         F.timestamp_seconds((F.col("_b") + 1) * batch_s).alias("batch_end"),
         F.col("total_posts").cast("bigint").alias("total_posts"),
         F.col("total_chars").cast("bigint").alias("total_chars"),
-        (F.col("total_chars") / F.col("total_posts")).cast("bigint").alias("avg_length"),
+        F.expr("total_chars div total_posts").alias("avg_length"),
     )
 
 
