@@ -4,14 +4,11 @@ A session is a maximal run of a key's events in time order in which each
 event is less than ``gap`` seconds after the previous one.  The obvious plan,
 ``lag`` over ``Window.partitionBy(key).orderBy(ts)``, sends every event of a
 key to one task; a client sending a third of all requests would then be one
-task.  Here events are cut into (key, time chunk) groups instead:
+task.  Here the work is split by time:
 
-1. per chunk, the first and last event time and the earliest session start
-   inside it come from local windows;
-2. a small per-key chunk table carries the previous chunk's last time (to
-   judge the first event of a chunk) and the latest session start so far (for
-   events whose session began in an earlier chunk);
-3. events are labelled with their session start and aggregated per session.
+1. events are counted per key, instant and item, which combines before the shuffle;
+2. a window per (key, time chunk) finds the runs inside each chunk;
+3. the runs of a key, few as they are, are joined to sessions over the chunks' edges.
 """
 
 from __future__ import annotations
@@ -22,70 +19,39 @@ from pyspark.sql import functions as F
 from sluice.functions.timecols import MICROS
 
 
-def sessionize(
-    events: DataFrame,
-    key: str,
-    time_col: str,
-    gap_s: int,
-    chunk_s: int = 6 * 3600,
+def sessions(
+    events: DataFrame, key: str, time_col: str, item: str, gap_s: int, count: Column | None = None, chunk_s: int = 3600
 ) -> DataFrame:
-    """Label each event with ``session_start`` (TIMESTAMP) of its session.
+    """One row per session: ``key``, ``session_start``, ``session_end``, ``requests`` and ``distinct_items``.
 
-    Events with a NULL key are sessionized as a key of their own; events with
-    a NULL time are dropped.
+    ``count`` tells how many events a row stands for (default: one).  Events with equal times stay
+    together, those with a NULL key make sessions of their own, those with a NULL time are left
+    out.  NULL items are not counted as distinct ones.
     """
+    gap = gap_s * MICROS
     t = F.unix_micros(F.col(time_col))
-    ev = (
+    # Both uses of these counts need the same columns, so Spark reads the events once and shares the shuffle.
+    counts = (
         events.where(F.col(time_col).isNotNull())
-        .withColumn("_t", t)
-        .withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_s * MICROS)))
-        .repartition(key, "_c")
-    )
-    wl = Window.partitionBy(key, "_c").orderBy("_t")
-    gap = gap_s * MICROS
-    prev_local = F.lag("_t").over(wl)
-    ev = ev.withColumn("_prev", prev_local)
-    chunks = ev.groupBy(key, "_c").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    wk = Window.partitionBy(key).orderBy("_c")
-    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(wk))
-    # A chunk's first event starts a session unless the previous chunk's last
-    # event is less than the gap before it.
-    chunks = chunks.withColumn(
-        "_first_starts",
-        F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= gap),
+        .select(F.col(key).alias("_key"), F.col(item).alias("_item"), t.alias("_t"), (F.lit(1) if count is None else count).alias("_n"))
+        .groupBy("_key", "_item", "_t").agg(F.sum("_n").alias("_n")).where("_n > 0")
     )
-    ev = ev.join(
-        chunks.select(
-            F.col(key).alias("_k"), F.col("_c").alias("_cc"), "_prev_last", "_first_starts"
-        ),
-        ev[key].eqNullSafe(F.col("_k")) & (ev["_c"] == F.col("_cc")),
-    ).drop("_k", "_cc")
-    starts = F.when(
-        F.col("_prev").isNull(), F.col("_first_starts")
-    ).otherwise(F.col("_t") - F.col("_prev") >= gap)
-    ev = ev.withColumn("_starts", starts)
-    start_t = F.when(F.col("_starts"), F.col("_t"))
-    upto = wl.rowsBetween(Window.unboundedPreceding, 0)
-    ev = ev.withColumn("_local_start", F.max(start_t).over(upto))
-    # Latest session start in earlier chunks, for events before the chunk's first start.
-    chunk_starts = ev.groupBy(key, "_c").agg(F.max(start_t).alias("_chunk_max_start"))
-    carried = chunk_starts.withColumn(
-        "_carry",
-        F.max("_chunk_max_start").over(wk.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(F.col(key).alias("_k"), F.col("_c").alias("_cc"), "_carry")
-    ev = ev.join(carried, ev[key].eqNullSafe(F.col("_k")) & (ev["_c"] == F.col("_cc"))).drop(
-        "_k", "_cc"
+    # These frames take in all rows of equal time, so ties cannot fall into different runs.
+    in_chunk = Window.partitionBy("_key", F.floor(F.col("_t") / F.lit(chunk_s * MICROS))).orderBy("_t")
+    before = F.lag("_t").over(in_chunk)
+    counts = counts.withColumn("_opens", F.when(before.isNull() | (F.col("_t") - before >= gap), F.col("_t")))
+    counts = counts.withColumn("_run", F.max("_opens").over(in_chunk))
+
+    per_key = Window.partitionBy("_key").orderBy("_run")
+    runs = counts.groupBy("_key", "_run").agg(F.max("_t").alias("_last"))
+    before = F.lag("_last").over(per_key)
+    runs = runs.withColumn("_opens", F.when(before.isNull() | (F.col("_run") - before >= gap), F.col("_run")))
+    runs = runs.select(F.col("_key").alias("_k"), F.col("_run").alias("_r"), F.max("_opens").over(per_key).alias("_session"))
+
+    joined = counts.join(runs, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_run") == F.col("_r")))
+    return joined.groupBy("_key", "_session").agg(
+        F.max("_t").alias("_end"), F.sum("_n").cast("bigint").alias("requests"), F.count_distinct("_item").alias("distinct_items")
+    ).select(
+        F.col("_key").alias(key), F.timestamp_micros("_session").alias("session_start"),
+        F.timestamp_micros("_end").alias("session_end"), "requests", "distinct_items",
     )
-    session = F.coalesce(F.col("_local_start"), F.col("_carry"))
-    out = ev.withColumn("session_start", F.timestamp_micros(session))
-    return out.drop("_t", "_c", "_prev", "_prev_last", "_first_starts", "_starts", "_local_start", "_carry")
-
-
-def session_summary(
-    labelled: DataFrame, key: str, time_col: str, distinct_of: Column | None = None
-) -> DataFrame:
-    """Per ``(key, session_start)``: ``session_end``, ``requests`` and optional ``distinct_urls``."""
-    aggs = [F.max(time_col).alias("session_end"), F.count(F.lit(1)).alias("requests")]
-    if distinct_of is not None:
-        aggs.append(F.count_distinct(distinct_of).alias("distinct_urls"))
-    return labelled.groupBy(key, "session_start").agg(*aggs)

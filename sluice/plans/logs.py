@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions import logs as L
 from sluice.functions.timecols import lag_seconds, utc_day, utc_hour
 from sluice.operators import alarm as A
-from sluice.operators.sessions import session_summary, sessionize
+from sluice.operators.sessions import sessions
 from sluice.operators.sliding import (
     expand_segments,
     ranked_windows,
@@ -27,6 +27,7 @@ from sluice.sources.tables import access_lines
 TOP_URLS_WINDOW_S = 300
 ALARM_WINDOW_S = 3000
 SLIDE_S = 1
+SESSION_GAP_S = 1800
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,11 +344,7 @@ def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client host sessions: runs of requests less than 30 minutes apart."""
-    df = _parsed(spark, tables_dir).where(F.col("ts").isNotNull()).select("host", "ts", "url")
-    labelled = sessionize(df, "host", "ts", 1800)
-    return session_summary(labelled, "host", "ts", F.col("url")).select(
-        "host", "session_start", "session_end", "requests", "distinct_urls"
-    )
+    return sessions(_parsed(spark, tables_dir), "host", "ts", "url", SESSION_GAP_S).withColumnRenamed("distinct_items", "distinct_urls")
 
 
 # --- decoded paths ----------------------------------------------------------

@@ -130,24 +130,30 @@ def write_archive(rows: DataFrame, path: str, files_per_day: int = 8) -> None:
 # --- running length ---------------------------------------------------------
 
 
-def running_length(posts: DataFrame, keys: list[str], batch_s: int = 1) -> DataFrame:
-    """Running post count, UTF-16 character total and truncated average after each non-empty batch."""
-    b = posts.select(
-        *keys,
-        _batch_index(F.col("received_at"), batch_s).alias("_b"),
-        F.lit(1).cast("long").alias("total_posts"),
-        P.utf16_length(F.col("text")).alias("total_chars"),
-    ).groupBy(*keys, "_b").agg(*[F.sum(c).alias(c) for c in ("total_posts", "total_chars")])
-    sums = prefix_sums(b, keys, "_b", ["total_posts", "total_chars"])
+def batch_lengths(posts: DataFrame, keys: list[str], batch_s: int = 1) -> DataFrame:
+    """Posts and UTF-16 characters of each non-empty arrival batch, numbered by ``batch``."""
+    return posts.groupBy(*keys, _batch_index(F.col("received_at"), batch_s).alias("batch")).agg(
+        F.count(F.lit(1)).alias("total_posts"), F.sum(P.utf16_length(F.col("text"))).cast("bigint").alias("total_chars")
+    )
+
+
+def running_totals(lengths: DataFrame, keys: list[str], batch_s: int = 1) -> DataFrame:
+    """Running count, characters and truncated average from ``batch_lengths``; parts of one batch are added up."""
+    sums = prefix_sums(lengths, keys, "batch", ["total_posts", "total_chars"])
     return sums.select(
         *keys,
-        F.timestamp_seconds((F.col("_b") + 1) * batch_s).alias("batch_end"),
+        F.timestamp_seconds((F.col("batch") + 1) * batch_s).alias("batch_end"),
         F.col("total_posts").cast("bigint").alias("total_posts"),
         F.col("total_chars").cast("bigint").alias("total_chars"),
         F.expr("total_chars div total_posts").alias("avg_length"),
     )
 
 
+def running_length(posts: DataFrame, keys: list[str], batch_s: int = 1) -> DataFrame:
+    """Running post count, UTF-16 character total and truncated average after each non-empty batch."""
+    return running_totals(batch_lengths(posts, keys, batch_s), keys, batch_s)
+
+
 def running_english_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count, UTF-16 total and average length of English posts after each one-second batch."""
     return running_length(_english(statuses(spark, tables_dir)), [])

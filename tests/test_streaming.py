@@ -136,9 +136,9 @@ def test_status_count_sql_stream_equals_table(spark, scratch_dir):
     src = os.path.join(scratch_dir, "landing")
     land(small("access_lines"), src, 3)
     stream = read_parquet_stream(spark, src, ACCESS_LINES_SCHEMA).select("value")
-    jobs.run_until_idle(jobs.status_counts_sql(stream, view="stream_log_status", name="status_counts_t",
-                                               checkpoint=os.path.join(scratch_dir, "ck")))
-    got = spark.sql("SELECT * FROM status_counts_t")
+    out = os.path.join(scratch_dir, "out")
+    jobs.run_until_idle(jobs.status_counts_sql(stream, out, checkpoint=os.path.join(scratch_dir, "ck")))
+    got = spark.read.parquet(out)
     expected = logs.status_count_sql(spark, os.path.dirname(small("access_lines")))
     assert rows(got) == rows(expected)
 
@@ -157,9 +157,10 @@ def test_status_timeline_reports_parse_quality(spark, scratch_dir):
         f.write("\n".join(lines) + "\n")
     from sluice.sources.tables import read_text_stream
 
-    q = jobs.status_timeline(read_text_stream(spark, src), view="timeline_t", checkpoint=os.path.join(scratch_dir, "ck"))
+    out = os.path.join(scratch_dir, "out")
+    q = jobs.status_timeline(read_text_stream(spark, src), out, checkpoint=os.path.join(scratch_dir, "ck"))
     jobs.run_until_idle(q)
-    got = spark.sql("SELECT status, unix_seconds(date) AS d FROM timeline_t").collect()
+    got = spark.read.parquet(out).select("status", F.unix_seconds("date").alias("d")).collect()
     assert sorted((r.status, r.d) for r in got) == [(200, 1710072000), (503, 1710052200)]
     metrics = q.lastProgress["observedMetrics"]["parse_quality"] if q.lastProgress else None
     if metrics is not None:
@@ -180,3 +181,25 @@ def test_sql_over_post_stream_equals_table(spark, scratch_dir, folder):
         F.count(F.lit(1)).alias("posts"), F.count("text").alias("with_text")
     )
     assert rows(got) == rows(expected, got.columns)
+
+
+def test_running_length_stream_equals_table(spark, scratch_dir):
+    """Files cut anywhere, so that arrival batches are split over micro-batches."""
+    src, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    land(small("statuses"), src, 4, bucket_s=10**-6)
+    stream = read_parquet_stream(spark, src, STATUSES_SCHEMA, max_files_per_trigger=1)
+    jobs.run_until_idle(jobs.running_length(stream, out, os.path.join(scratch_dir, "ck")))
+    expected = posts.running_english_length(spark, os.path.dirname(small("statuses")))
+    assert rows(jobs.read_running_length(spark, out)) == rows(expected)
+
+
+def test_streamed_sessions_equal_the_table_once_idle(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    land(small("access_lines"), src, 3)
+    stream = read_parquet_stream(spark, src, ACCESS_LINES_SCHEMA, max_files_per_trigger=1)
+    jobs.run_until_idle(jobs.client_counts(stream, out, checkpoint=os.path.join(scratch_dir, "ck")))
+    expected = logs.client_sessions(spark, os.path.dirname(small("access_lines")))
+    newest = expected.agg(F.max("session_end")).first()[0]
+    idle = expected.where(F.col("session_end") <= F.lit(newest) - F.expr("INTERVAL 30 MINUTES"))
+    assert idle.count() > 0
+    assert rows(jobs.ended_sessions(spark, out)) == rows(idle)
