@@ -1,30 +1,28 @@
 """Main text of web pages: what a host repeats on its pages is not the article.
 
 The text of a page splits into blocks.  Those inside ``article`` or ``main``
-belong to the article.  The others of all pages of a host are joined into one
-stream of words, whose suffixes are sorted; neighbours in that order
-that agree on ``RUN`` words and come from distinct pages are boilerplate, and every
-word that such a run covers goes.  Runs that stay are kept unless their markup says
-that they are menus, headers, footers, notices, adverts, forms or comments.
+belong to the article.  Of the others, menus, headers, footers, notices, adverts,
+forms and comments go by their markup.  Blocks that the markup leaves open go if
+they repeat: whole blocks in a row, ``RUN`` words or more together, that another
+page of the host has too.  All pages of a host are compared, however many they are.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.config import new_folder
 from sluice.llm.common import broadcast_if_small
 
-#: Words that a repeated run has at least; a power of two.
+#: Words that a repeated run of blocks has at least.
 RUN = 8
-#: Pages whose words are sorted together; larger hosts are split by a hash of the page.
-PAGES = 500
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -102,75 +100,72 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
     return out
 
 
-def repeated(pages: list[list[str]]) -> list[np.ndarray]:
-    """For each page's words: which lie in a run of ``RUN`` or more words that another page has too."""
-    index: dict[str, int] = {}
-    words = [[index.setdefault(w, len(index)) for w in page] for page in pages]
-    size = sum(map(len, words)) + len(words) * RUN
-    stream, owner = np.empty(size, np.int64), np.empty(size, np.int64)
-    at, starts = 0, []
-    for i, page in enumerate(words):  # RUN unique signs end each page, so that no run crosses pages
-        starts.append(at)
-        stream[at : at + len(page)] = page
-        stream[at + len(page) : at + len(page) + RUN] = len(index) + i * RUN + np.arange(RUN)
-        owner[at : at + len(page) + RUN] = i
-        at += len(page) + RUN
-    rank, span = np.unique(stream, return_inverse=True)[1], 1
-    while span < RUN:  # rank of each suffix by its first 2, 4, 8, ... words
-        later = np.append(rank[span:], np.zeros(span, np.int64))
-        rank = np.unique(rank * (size + 1) + later, return_inverse=True)[1]
-        span *= 2
-    order = np.lexsort((owner, rank))
-    same = rank[order][1:] == rank[order][:-1]
-    other = same & (owner[order][1:] != owner[order][:-1])
-    shared = np.zeros(size, bool)
-    shared[rank_members(rank, rank[order][1:][other])] = True
-    cover = np.zeros(size + RUN + 1, np.int64)
-    np.add.at(cover, np.flatnonzero(shared), 1)
-    np.add.at(cover, np.flatnonzero(shared) + RUN, -1)
-    covered = np.cumsum(cover)[:size] > 0
-    return [covered[s : s + len(page)] for s, page in zip(starts, words)]
-
-
-def rank_members(rank: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """True for suffixes whose rank is among ``chosen``."""
-    marked = np.zeros(rank.max(initial=0) + 1, bool)
-    marked[chosen] = True
-    return marked[rank]
+def runs(sizes: list[int]) -> list[tuple[int, int]]:
+    """Shortest rows of whole blocks with ``RUN`` words or more, from each block on and up to each block: first, end."""
+    found = set()
+    for i in range(len(sizes)):
+        for step in (1, -1):
+            at, words = i, 0
+            while 0 <= at < len(sizes) and words < RUN:
+                words += sizes[at]
+                at += step
+            if words >= RUN:
+                found.add((i, at) if step > 0 else (at + 1, i + 1))
+    return sorted(found)
+
+
+def digest(text: str, size: int) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=size).digest()
+
+
+def kept_blocks(html: str | None) -> tuple[bytes, list[str], list[str]]:
+    """Blocks that the markup does not rule out: a digest of them all, their places and their texts."""
+    found = [b for b in blocks(html) if b[0] != "aside"]
+    return digest("\n".join(f"{p} {t}" for p, t in found), 16), [p for p, _ in found], [t for _, t in found]
+
+
+def block_runs(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per run and block in it, for pages with text that the markup leaves open."""
+    for rows in parts:
+        out = []
+        for host, html in zip(rows["host"], rows["html"]):
+            page, places, texts = kept_blocks(html)
+            if "open" not in places:
+                continue
+            sizes = [len(t.split()) for t in texts]
+            for first, end in runs(sizes):
+                run = int.from_bytes(digest("\n".join(texts[first:end]), 8), "big", signed=True)
+                out += [(host, page, sum(sizes), run, at, sizes[at]) for at in range(first, end)]
+        yield pd.DataFrame(out, columns=["host", "page", "words", "run", "at", "size"])
+
+
+def repeated(found: DataFrame, among: DataFrame) -> DataFrame:
+    """Per page of ``found``: the blocks (``spots``) in runs that two different pages of ``among`` have, and their words."""
+    common = among.groupBy("host", "run").agg(F.min("page").alias("a"), F.max("page").alias("z")).where("a < z")
+    spots = found.join(common.select("host", "run"), ["host", "run"]).select("host", "page", "words", "at", "size").distinct()
+    return spots.groupBy("host", "page", "words").agg(F.sum("size").alias("shared"), F.collect_list("at").alias("spots"))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Article text of every page, blocks joined by line feeds; empty for NULL, empty and article-free pages.
 
-    Rows with equal ids are treated as separate pages.  Returns ``key``, ``url``, ``text`` and ``n_chars`` (code points).
+    Pages of a host with the same text count as one, rows with equal ids as separate pages.
+    The runs of blocks are kept in a new folder of the shared one.
+    Returns ``key``, ``url``, ``text`` and ``n_chars`` (code points).
     """
 
     def split(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
-            found = [blocks(t) for t in texts]
-            yield pd.DataFrame({"place": [[p for p, _ in b] for b in found], "block": [[t for _, t in b] for b in found]})
-
-    def unrepeated(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = []
-        words = [[w for p, t in zip(ps, ts) if p != "main" for w in t.split()] for ps, ts in zip(rows["place"], rows["block"])]
-        for places, page, covered in zip(rows["place"], rows["block"], repeated(words)):
-            kept, at = [], 0
-            for place, text in zip(places, page):
-                if place != "main":
-                    own = text.split()
-                    text = " ".join(w for w, c in zip(own, covered[at : at + len(own)]) if not c)
-                    at += len(own)
-                if text and place != "aside":
-                    kept.append(text)
-            texts.append("\n".join(kept))
-        return pd.DataFrame({"id": rows["id"], "url": rows["url"], "text": texts})
-
-    host = F.coalesce(F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)), F.lit(""))
-    sites = pages.select(host.alias("host")).groupBy("host").agg(F.ceil(F.count("*") / PAGES).alias("parts"))
-    crowded = broadcast_if_small(sites.where("parts > 1"), 100_000)
-    found = F.pandas_udf(split, "place array<string>, block array<string>")(F.col(html))
-    rows = pages.select(F.col(key).cast("string").alias("id"), F.col(url).alias("url"), host.alias("host"), found.alias("b")).select("id", "url", "host", "b.*")
-    part = F.pmod(F.xxhash64("id", "url"), F.coalesce("parts", F.lit(1))).alias("part")
-    kind = pages.schema[key].dataType.simpleString()
-    texts = rows.join(crowded, "host", "left").groupBy("host", part).applyInPandas(unrepeated, "id string, url string, text string")
-    return texts.select(F.col("id").cast(kind).alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))
+            yield pd.DataFrame([kept_blocks(t) for t in texts], columns=["page", "place", "block"])
+
+    host = F.coalesce(F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)), F.lit("")).alias("host")
+    folder = new_folder(pages.sparkSession, "page-blocks")
+    found = pages.select(host, F.col(html).alias("html"))
+    found.mapInPandas(block_runs, "host string, page binary, words long, run long, at int, size int").write.parquet(folder)
+    found = pages.sparkSession.read.parquet(folder)
+    boilerplate = broadcast_if_small(repeated(found, found).select("host", "page", "spots"), 100_000)
+    parsed = F.pandas_udf(split, "page binary, place array<string>, block array<string>")(F.col(html))
+    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host, parsed.alias("b")).select("id", "url", "host", "b.*")
+    stays = lambda text, at: (F.col("place")[at] == "main") | ~F.array_contains(F.coalesce("spots", F.array().cast("array<int>")), at)
+    rows = rows.join(boilerplate, ["host", "page"], "left").withColumn("text", F.array_join(F.filter("block", stays), "\n"))
+    return rows.select(F.col("id").alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))

@@ -19,17 +19,30 @@ def test_blocks_and_places():
     assert html_text.blocks("plain <p>text <div class='x") == [("open", "plain"), ("open", "text")]
 
 
-def test_repeated_runs_match_brute_force():
+def test_repeated_runs_match_brute_force(spark):
     rng = random.Random(4)
-    pages = [[rng.choice("abc") for _ in range(rng.randrange(60))] for _ in range(25)]
-    n = html_text.RUN
-    runs = {}
-    for i, page in enumerate(pages):
-        for j in range(len(page) - n + 1):
-            runs.setdefault(tuple(page[j : j + n]), set()).add(i)
-    for page, covered in zip(pages, html_text.repeated(pages)):
-        want = [any(len(runs.get(tuple(page[s : s + n]), ())) > 1 for s in range(max(0, k - n + 1), k + 1)) for k in range(len(page))]
-        assert covered.tolist() == want
+    pages = [[" ".join(rng.choice("ab") for _ in range(rng.choice((1, 2, 3, 9)))) for _ in range(rng.randrange(1, 25))] for _ in range(60)]
+    n = lambda blocks: sum(len(b.split()) for b in blocks)
+    spans = lambda page: [(i, j) for i in range(len(page)) for j in range(i + 1, len(page) + 1) if n(page[i:j]) >= html_text.RUN]
+    owners = {}
+    for page in pages:
+        for i, j in spans(page):
+            owners.setdefault(tuple(page[i:j]), set()).add(tuple(page))
+    want = []
+    for page in pages:
+        gone = {k for i, j in spans(page) if len(owners[tuple(page[i:j])]) > 1 for k in range(i, j)}
+        want.append("\n".join(b for k, b in enumerate(page) if k not in gone))
+    rows = [(i, "http://h.example/", "".join(f"<p>{b}" for b in page)) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert [got[i] for i in range(len(pages))] == want
+    assert 0 < sum(map(bool, want)) and want != ["\n".join(p) for p in pages]
+
+
+def test_few_pages_of_a_large_host_share_a_notice(spark):
+    notice = "<div>this shop is closed for stocktaking until the end of the week</div>"
+    rows = [(i, f"http://h.example/{i}", (notice if i % 1000 == 7 else "") + f"<p>page {i} has {i * i} words of its own") for i in range(3000)]
+    texts = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert texts == {i: f"page {i} has {i * i} words of its own" for i in range(3000)}
 
 
 def test_host_boilerplate_goes_and_unique_text_stays(spark):
