@@ -5,6 +5,8 @@ belong to the article.  Of the others, menus, headers, footers, notices, adverts
 forms and comments go by their markup.  Blocks that the markup leaves open go if
 they repeat: whole blocks in a row, ``RUN`` words or more together, that another
 page of the host has too.  All pages of a host are compared, however many they are.
+Text that pages share because one is a copy of the other, or quotes it, stays: copies
+do not tell what is boilerplate, nor do quotations within a block or a ``blockquote``.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from sluice.llm.common import broadcast_if_small
 
 #: Words that a repeated run of blocks has at least.
 RUN = 8
+#: Share of a page's words above which text found on other pages too makes it a copy.
+COPY = 0.9
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -90,7 +94,7 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
             new = place
             if name in ASIDE or ROLES.search(tag[4]) or name not in ("body", "html", "article", "main") and MARKED.search(named):
                 new = "aside"
-            elif name in ("article", "main") and place == "open":
+            elif name in ("article", "main", "blockquote") and place == "open":
                 new = "main"
         if new != place:
             close()
@@ -135,8 +139,9 @@ def block_runs(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sizes = [len(t.split()) for t in texts]
             for first, end in runs(sizes):
                 run = int.from_bytes(digest("\n".join(texts[first:end]), 8), "big", signed=True)
-                out += [(host, page, sum(sizes), run, at, sizes[at]) for at in range(first, end)]
-        yield pd.DataFrame(out, columns=["host", "page", "words", "run", "at", "size"])
+                loose = "main" not in places[first:end]
+                out += [(host, page, sum(sizes), run, loose, at, sizes[at]) for at in range(first, end)]
+        yield pd.DataFrame(out, columns=["host", "page", "words", "run", "loose", "at", "size"])
 
 
 def repeated(found: DataFrame, among: DataFrame) -> DataFrame:
@@ -161,9 +166,11 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     host = F.coalesce(F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)), F.lit("")).alias("host")
     folder = new_folder(pages.sparkSession, "page-blocks")
     found = pages.select(host, F.col(html).alias("html"))
-    found.mapInPandas(block_runs, "host string, page binary, words long, run long, at int, size int").write.parquet(folder)
+    found.mapInPandas(block_runs, "host string, page binary, words long, run long, loose boolean, at int, size int").write.parquet(folder)
     found = pages.sparkSession.read.parquet(folder)
-    boilerplate = broadcast_if_small(repeated(found, found).select("host", "page", "spots"), 100_000)
+    copies = repeated(found, found).where(F.col("shared") > COPY * F.col("words"))
+    telling = found.where("loose").join(copies, ["host", "page"], "left_anti")
+    boilerplate = broadcast_if_small(repeated(found, telling).select("host", "page", "spots"), 100_000)
     parsed = F.pandas_udf(split, "page binary, place array<string>, block array<string>")(F.col(html))
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host, parsed.alias("b")).select("id", "url", "host", "b.*")
     stays = lambda text, at: (F.col("place")[at] == "main") | ~F.array_contains(F.coalesce("spots", F.array().cast("array<int>")), at)

@@ -24,14 +24,17 @@ def test_repeated_runs_match_brute_force(spark):
     pages = [[" ".join(rng.choice("ab") for _ in range(rng.choice((1, 2, 3, 9)))) for _ in range(rng.randrange(1, 25))] for _ in range(60)]
     n = lambda blocks: sum(len(b.split()) for b in blocks)
     spans = lambda page: [(i, j) for i in range(len(page)) for j in range(i + 1, len(page) + 1) if n(page[i:j]) >= html_text.RUN]
-    owners = {}
-    for page in pages:
-        for i, j in spans(page):
-            owners.setdefault(tuple(page[i:j]), set()).add(tuple(page))
-    want = []
-    for page in pages:
-        gone = {k for i, j in spans(page) if len(owners[tuple(page[i:j])]) > 1 for k in range(i, j)}
-        want.append("\n".join(b for k, b in enumerate(page) if k not in gone))
+
+    def shared(among):
+        owners = {}
+        for page in among:
+            for i, j in spans(page):
+                owners.setdefault(tuple(page[i:j]), set()).add(tuple(page))
+        return [{k for i, j in spans(p) if len(owners.get(tuple(p[i:j]), ())) > 1 for k in range(i, j)} for p in pages]
+
+    telling = [p for p, gone in zip(pages, shared(pages)) if n([p[k] for k in gone]) <= html_text.COPY * n(p)]
+    assert 1 < len(telling) < len(pages)
+    want = ["\n".join(b for k, b in enumerate(p) if k not in gone) for p, gone in zip(pages, shared(telling))]
     rows = [(i, "http://h.example/", "".join(f"<p>{b}" for b in page)) for i, page in enumerate(pages)]
     got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert [got[i] for i in range(len(pages))] == want
@@ -56,6 +59,18 @@ def test_host_boilerplate_goes_and_unique_text_stays(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_copied_pages_and_quoted_passages_stay(spark):
+    story = [f"<p>part {i} of the story tells in {i + 20} words what the others leave out" for i in range(9)]
+    said = "we never saw a river rise as fast as this one did"
+    notice = "<div>all rights are reserved by the owners of this small site</div>"
+    bodies = ["".join(story), "".join(story)] + [f"<div>seen {i} times</div>" + "".join(story) for i in (5, 6, 7)]
+    bodies += [f"<p>The first report says: {said}, and then stops.", f"<p>Another one tells that {said} in May."]
+    bodies += [f"<p>A letter from the {w} bank<blockquote><p>{said}</blockquote>" for w in ("left", "right")] + [f"<p>{said}<p>So it began."]
+    rows = [(i, f"http://h.example/{i}", (notice if i > 4 else "") + b) for i, b in enumerate(bodies)] + [(99, "http://h.example/99", notice)]
+    texts = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert texts == {i: "\n".join(t for _, t in html_text.blocks(b)) for i, b in enumerate(bodies)} | {99: ""}
+
+
 def test_longest_site_rule_decides_then_words(spark):
     rules = [url_rules.site_rule(*r) for r in [("allow", "org/"), ("block", "a.org/es/"), ("allow", "a.org/es/1")]]
     rules += [url_rules.word_rule("block", "casino")]
