@@ -42,27 +42,39 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, roles and class or id words of everything beside the article.
-ASIDE = set("nav header footer aside form head button select dialog menu".split())
+ASIDE = set("nav header footer aside head button select dialog menu".split())
 ROLES = re.compile(r"role\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)", re.I)
 NAMES = re.compile(r"(?:class|id)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: Not before or after these: ``no-sidebar`` and ``menu-open`` tell the state of a page.
+STATE = r"(?<![a-z])(?<![^a-z]no-)(?<![^a-z]has-)(?<![^a-z]with-)(?<![^a-z]without-)(?:%s)(?![a-z]|-(?:open|closed)(?![a-z]))"
+#: Adverts, comments and links to other pages: articles in them are never the page's own.
+OTHERS = (
+    "ads?|adverts?|advertisements?|advertising|sponsored|promo|comments?|comment-list|respond|replies|disqus|related|recommended"
+)
+FOREIGN = re.compile(STATE % OTHERS, re.I)
 MARKED = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsored|promo|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?"
-    r"|header|masthead|footer|cookies?|consent|notice|notification|banner|popup|modal|newsletter|subscribe|signup|login"
-    r"|comments?|comment-list|respond|replies|disqus|social|share|sharing|related|recommended|widget)(?![a-z])",
+    STATE % (
+        OTHERS + "|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|cookies?|consent|notice|notification"
+        "|banner|popup|modal|newsletter|subscribe|signup|login|social|share|sharing|widget"
+    ),
     re.I,
 )
+#: Names that the head of an article shares with that of a page.
+HEAD = re.compile("header|masthead", re.I)
 
 
 def blocks(html: str | None) -> list[tuple[str, str]]:
     """Text blocks in page order, each with its place: ``main``, ``open`` or ``aside``.
 
     Character references are decoded, white space becomes single spaces, empty blocks are left out.
+    Forms and wrappers judged by their name are ``aside``, but may hold the page's article: ``main`` in them counts
+    always, ``article`` if none stands outside and those of the wrapper are longer than all other text.
     """
     html = html or ""
     out: list[tuple[str, str]] = []
     stack: list[tuple[str, str]] = []
     piece: list[str] = []
-    place, at = "open", 0
+    place, at, wrappers = "open", 0, 0
 
     def close() -> None:
         text = " ".join(entities.unescape("".join(piece)).split())
@@ -90,18 +102,32 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
             del stack[depth:]
         else:
             stack.append((name, place))
-            named = " ".join(NAMES.findall(tag[4]))
-            new = place
-            if name in ASIDE or ROLES.search(tag[4]) or name not in ("body", "html", "article", "main") and MARKED.search(named):
+            named = " ".join(["", *NAMES.findall(tag[4])])
+            new, inside = place, place.startswith("article")
+            if inside or place == "main":
+                named = HEAD.sub("", named)
+            head = name == "header" and (inside or place == "main")
+            if place == "aside" or name in ASIDE and not head or ROLES.search(tag[4]):
                 new = "aside"
-            elif name in ("article", "main", "blockquote") and place == "open":
+            elif name == "form" or name not in ("body", "html", "article", "main") and MARKED.search(named):
+                wrappers += 1
+                new = "aside" if inside or FOREIGN.search(named) else f"wrapper {wrappers}"
+            elif name == "main" and not inside or name == "blockquote" and place == "open":
                 new = "main"
+            elif name == "article" and not inside:
+                new = place.replace("wrapper", "article") if place.startswith("wrapper") else "article"
         if new != place:
             close()
             place = new
     piece.append(html[at:])
     close()
-    return out
+    sizes: dict[str, int] = {}
+    for p, text in out:
+        sizes[p] = sizes.get(p, 0) + len(text)
+    held = max((p for p in sizes if p.startswith("article ")), key=sizes.__getitem__, default="")
+    if "article" in sizes or sizes.get(held, 0) <= sizes.get("open", 0) + sizes.get("main", 0):
+        held = "article"
+    return [("main" if p in ("article", held) else p if p in ("main", "open") else "aside", text) for p, text in out]
 
 
 def runs(sizes: list[int]) -> list[tuple[int, int]]:

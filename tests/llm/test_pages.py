@@ -19,6 +19,25 @@ def test_blocks_and_places():
     assert html_text.blocks("plain <p>text <div class='x") == [("open", "plain"), ("open", "text")]
 
 
+def test_article_inside_a_form_or_named_wrapper():
+    article = "<article><header class='entry-header'><h1>Title</h1></header><p>long enough text<div class=ad>Buy</div></article>"
+    comments = "<div class='post comments'><article>a comment that is much longer than the article itself</article></div>"
+    main = lambda page: [t for p, t in html_text.blocks(page) if p == "main"]
+    for start, end in (
+        ("<form id=page>", "</form>"),
+        ("<div class='content no-sidebar'>", "</div>"),
+        ("<div class=no-sidebar>", "</div>"),
+        ("<div class='widget text'>", "</div>"),
+        ("<main><h2></h2><div class='social box'>", "</div></main>"),
+    ):
+        for inner in (article, article.replace("article>", "main>")):
+            page = f"<header>Site</header>{start}<nav>Home</nav>{inner}{comments}{end}<div>notice</div>"
+            assert main(page) == ["Title", "long enough text"], page
+            assert [t for p, t in html_text.blocks(page) if p == "open"] == ["notice"]
+    assert main(f"<p>plain post</p>{comments}<div class=sidebar><article>teaser</article></div>") == []
+    assert main(f"{article}<div class=sidebar><article>a teaser that is longer than the article</article></div>") == ["Title", "long enough text"]
+
+
 def test_repeated_runs_match_brute_force(spark):
     rng = random.Random(4)
     pages = [[" ".join(rng.choice("ab") for _ in range(rng.choice((1, 2, 3, 9)))) for _ in range(rng.randrange(1, 25))] for _ in range(60)]
