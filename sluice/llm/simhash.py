@@ -179,7 +179,13 @@ def _by_population(tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def one_per_group(docs: DataFrame, radius: int = 4, shingle: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicate_groups(docs, radius, shingle)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_other"))
-    return docs.join(others, docs["doc_id"] == F.col("_other"), "left_anti")
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id, NULL ids last.
+
+    Rows are told apart by id and content, so rows that share an id, or have none, are copies like others.
+    """
+    content = F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind]).alias("content")
+    marked = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", content))
+    groups = near_duplicate_groups(marked.select(F.col("_row").alias("doc_id"), "text"), radius, shingle)
+    kept = marked.join(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "_row", "left_anti")
+    repeats = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
+    return (kept if repeats.isEmpty() else kept.dropDuplicates(["_row"])).drop("_row")

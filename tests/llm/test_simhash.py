@@ -45,6 +45,14 @@ def test_groups_match_brute_force(spark, monkeypatch):
     assert simhash.near_duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_one_row_per_group_with_repeated_and_missing_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(f"w{rng.randrange(500)}" for _ in range(120)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, c.upper()), (3, d)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(1, a), (0, b), (3, c), (3, d)])
+
+
 def test_tiles_lose_no_link(spark, monkeypatch):
     """Many fingerprints, small tiles: crowded blocks are split and still link everything within the radius."""
     monkeypatch.setattr(simhash, "TILE", 16)
