@@ -14,6 +14,7 @@ from sluice.llm import (
     language,
     neighbours,
     packing,
+    pieces,
     quality,
     simhash,
     toxicity,
@@ -109,3 +110,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every hundredth vector: the ten nearest others found by the projection forest."""
     return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many SentencePiece tokens its whole text has, and digests of the ids and of the text that they decode to."""
+    ids = table(spark, tables_dir, "documents").select("doc_id", pieces.encode("text").alias("ids"))
+    return ids.select("doc_id", "ids", pieces.decode("ids").alias("decoded")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
