@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.config import shared_folder
 from sluice.llm import (
+    collocations,
     decontamination,
     html_text,
     language,
@@ -121,3 +122,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two or three words that belong together most, with their counts."""
+    return collocations.collocations(table(spark, tables_dir, "documents")).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
