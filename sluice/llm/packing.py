@@ -28,8 +28,8 @@ SHARD = 4096
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: No token crosses from one of these stretches into the next.
 STRETCH = re.compile(r"\s*\S+|\s+")
-#: Stretches whose token counts a task remembers, and the longest that it does.
-CACHE, LONG = 500_000, 64
+#: Characters of stretches whose token counts a task remembers, and the longest stretch that it does.
+CACHE, LONG = 5_000_000, 64
 
 
 def token_counts(text: str = "text", folder: str | None = None):
@@ -41,9 +41,8 @@ def token_counts(text: str = "text", folder: str | None = None):
     def counted(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         known: dict[str, int] = {}
+        held = 0
         for texts in parts:
-            if len(known) > CACHE:
-                known = {}
             sums = []
             for text in texts:
                 total = 0
@@ -52,12 +51,17 @@ def token_counts(text: str = "text", folder: str | None = None):
                     if size is None:
                         size = len(encode(stretch))
                         if len(stretch) <= LONG:
+                            if held >= CACHE:
+                                known.clear()
+                                held = 0
                             known[stretch] = size
+                            held += len(stretch)
                     total += n * size
                 sums.append(total)
             yield pd.Series(sums, dtype="int64")
 
-    return F.pandas_udf(counted, "long")(F.col(text))
+    # Spark would evaluate a deterministic function again in a filter on the counts.
+    return F.pandas_udf(counted, "long").asNondeterministic()(F.col(text))
 
 
 def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capacity: int) -> list[int]:

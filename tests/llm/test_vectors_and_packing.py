@@ -65,3 +65,15 @@ def test_sequences_keep_every_token_and_no_conflict(spark):
 
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 7, 3, 3, 2], [0, 1, 1, 0, 2], [0, 1, 2, 3, 4], 10) == [0, 1, 0, 1, 2]
+
+
+def test_tokens_are_counted_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string").select(packing.token_counts().alias("tokens"))
+    docs.where("tokens > 0").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_a_long_text_without_spaces(spark):
+    docs = spark.createDataFrame([(1, "ab1" * 60_000, None)], "doc_id long, text string, source string")
+    total = docs.select(packing.token_counts()).first()[0]
+    assert sum(r.n_tokens for r in packing.pack(docs).collect()) == total > 60_000
