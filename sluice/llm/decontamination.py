@@ -152,6 +152,7 @@ def _hits(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
 
 
 def without_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` less every document that shares a passage with an item."""
-    leaked = benchmark_hits(docs, items, window).where("n_hit > 0").select(F.col("doc_id").alias("_leaked"))
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(F.col("_leaked")), "left_anti")
+    """``docs`` less every row whose text shares a passage with an item; ids, NULL or repeated, play no part."""
+    docs = docs.withColumn("_text_digest", F.sha2(F.col("text").cast("binary"), 256))
+    leaked = benchmark_hits(docs.select("_text_digest", "text"), items, window, doc_id="_text_digest").where("n_hit > 0")
+    return docs.join(leaked.select("_text_digest"), "_text_digest", "left_anti").select(*[c for c in docs.columns if c != "_text_digest"])

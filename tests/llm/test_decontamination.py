@@ -59,3 +59,13 @@ def test_leaking_documents_go(spark):
     items = spark.createDataFrame([(1, passage + " k")], "item_id long, text string")
     kept = without_benchmark_passages(docs, items)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3}
+
+
+def test_rows_are_dropped_by_their_text_alone(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(None, passage), (None, "clean"), (7, f"so {passage} it goes"), (7, "clean as well"), (8, None), (9, ""), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as n_hit", "2 as items")
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    kept = without_benchmark_passages(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(map(str, docs.where("text NOT LIKE '%one two%' OR text IS NULL").select("doc_id", "text").collect()))
