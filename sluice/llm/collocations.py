@@ -29,9 +29,9 @@ from sluice.config import ensure_checkpoint_dir
 #: Lower-cases A-Z, makes a line feed of whatever ends a piece, and a space of each tab.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 #: Bytes of text that a task takes apart at once.
-SLAB = 8 << 20
-#: Words whose hash a task remembers.
-KNOWN = 500_000
+SLAB = 2 << 20
+#: Words whose hash a task remembers, and codes that it counts together.
+KNOWN, CODES = 200_000, 4_000_000
 #: The bitmap of frequent codes has 2**28 bits (32 MB); each code sets two.
 BITS = 28
 #: Phrases of one trie; with its arrays and words it takes about 100 MB.
@@ -81,12 +81,19 @@ def _phrase_codes(lang: str, words: list[bytes], hashes: Hashes, longest: int) -
 def _frequent_codes(texts: DataFrame, least: int, longest: int) -> np.ndarray:
     """Bitmap of the codes that occur ``least`` times or more."""
 
+    def summed(codes: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(codes), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["code", "n"])
+
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
+        hashes, held = Hashes(), []
         for lang, words in _slabs(batches):
-            for codes, whole, _ in _phrase_codes(lang, words, hashes, longest):
-                found, counts = np.unique(codes[whole], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["code", "n"])
+            held += [codes[whole] for codes, whole, _ in _phrase_codes(lang, words, hashes, longest)]
+            if sum(map(len, held)) >= CODES:
+                yield summed(held)
+                held = []
+        if held:
+            yield summed(held)
 
     codes = texts.mapInArrow(totals, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     mask = (1 << BITS) - 1
