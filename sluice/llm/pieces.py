@@ -6,7 +6,7 @@ finds the pieces that end at a position; the last piece is the one that the piec
 next to without the two merging otherwise.  The ids are then read off backwards from the end.
 
 The library ``sentencepiece`` only reads the vocabulary file.  Texts are cut into words with
-the spaces before them, which no piece crosses, and a task remembers the ids of short words.
+the spaces before them, which no piece crosses, and a process remembers the ids of short words.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import codecs
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import ahocorasick
@@ -27,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: A word with the spaces before it, or the spaces at the end.
 WORDS = re.compile(" *[^ ]+| +")
-#: Characters of words, and pairs of pieces, that a task remembers before it starts anew.
+#: Characters of words, and pairs of pieces, that a process remembers before it starts anew.
 CACHED_CHARACTERS, CACHED_PAIRS = 8_000_000, 500_000
 #: Longest word that is remembered.
 LONG = 48
@@ -52,8 +53,8 @@ class Pieces(dict):
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
-            raise ValueError(f"{path} has pieces that cross from one word into the next")
+        if any(re.search(f"[^{SPACE}]{SPACE}", piece) or not self.ids.keys() >= set(piece) for piece in self.ids):
+            raise ValueError(f"{path} has pieces that cross from one word into the next, or with characters that are none")
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.byte_ids = set(self.bytes.values())
@@ -62,13 +63,14 @@ class Pieces(dict):
             self.parts[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.bytes.items():
             self.parts[i] = bytes([byte])
+        self.pieces = {i: piece for piece, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece, (len(piece), piece))
+        for piece, i in self.ids.items():
+            self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         self.held = 0
         self.edges: dict[str, tuple[list, list] | None] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
 
     def edge(self, piece: str) -> tuple[list, list] | None:
         """How ``piece`` grows: its first and its last parts, each with the score at which it came to be.
@@ -91,8 +93,8 @@ class Pieces(dict):
             self.edges[piece] = (first, last) if len(parts) == 1 else None
         return self.edges[piece]
 
-    def fits(self, before: str, piece: str) -> bool:
-        """Whether merging leaves ``before`` and ``piece`` side by side; ``before`` is empty at the start of a word.
+    def fits(self, before: str | int, piece: str) -> bool:
+        """Whether merging leaves ``before`` and ``piece`` side by side; ``before`` is 0 at the start of a word.
 
         Both grow towards their border, the better merge first.  They don't fit if a merge across the border comes first.
         """
@@ -115,25 +117,32 @@ class Pieces(dict):
                 j += 1
 
     def word_ids(self, text: str) -> list[int]:
-        """Ids of a word with the spaces before it: fill the table of last pieces, then walk back from the end."""
-        last, settled, pairs = ["", *text], 0, self.pairs  # a character without a piece of its own stands alone
+        """Ids of a word with the spaces before it: fill the table of last pieces, then walk back from the end.
+
+        In the table, 0 stands for the start and for a character without a piece, which nothing merges with.
+        """
+        last, settled, pairs, base = [0] * (len(text) + 1), 0, self.pairs, len(self.parts)
         for end, (size, piece) in self.automaton.iter(text):
             if end >= settled:
-                pair = last[end + 1 - size], piece
+                before = last[end + 1 - size]
+                pair = before * base + piece
                 fits = pairs.get(pair)
                 if fits is None:
                     if len(pairs) >= CACHED_PAIRS:
                         pairs.clear()
-                    fits = pairs[pair] = self.fits(*pair)
+                    fits = pairs[pair] = self.fits(before and self.pieces[before], self.pieces[piece])
                 if fits:
-                    last[end + 1] = piece
                     settled = end + 1
+                    last[settled] = piece
         out, end = [], len(text)
         while end:
             piece = last[end]
-            known = self.ids.get(piece)
-            out.extend([known] if known is not None else [self.bytes[b] for b in reversed(piece.encode())])
-            end -= len(piece)
+            if piece:
+                out.append(piece)
+                end -= len(self.pieces[piece])
+            else:
+                out.extend([self.bytes[b] for b in reversed(text[end - 1].encode())])
+                end -= 1
         return out[::-1]
 
     def __missing__(self, word: str) -> list[int]:
@@ -162,12 +171,18 @@ class Pieces(dict):
         return text.decode("utf-8", "replace_each_byte")
 
 
+@cache
+def loaded(path: str) -> Pieces:
+    """The vocabulary at ``path``, with what the tasks of this process have found so far."""
+    return Pieces(path)
+
+
 def encode(text: str | Column = "text", folder: str | None = None) -> Column:
     """Column of type array<int>: the ids of each whole text, none for NULL and empty texts."""
     path = vocabulary_file(folder)
 
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces(path)
+        pieces = loaded(path)
         for texts in batches:
             found = [pieces.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, found)], dtype="int32")
@@ -182,7 +197,7 @@ def decode(ids: str | Column = "ids", folder: str | None = None) -> Column:
     path = vocabulary_file(folder)
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces(path)
+        pieces = loaded(path)
         for lists in batches:
             yield pa.array([pieces.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
 
