@@ -31,7 +31,7 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcde
 #: Bytes of text that a task takes apart at once.
 SLAB = 2 << 20
 #: Words whose hash a task remembers, and codes that it counts together.
-KNOWN, CODES = 200_000, 4_000_000
+KNOWN, CODES = 200_000, 1_000_000
 #: The bitmap of frequent codes has 2**28 bits (32 MB); each code sets two.
 BITS = 28
 #: Phrases of one trie; with its arrays and words it takes about 100 MB.
