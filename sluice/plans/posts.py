@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sluice.config import new_folder
 from sluice.functions import posts as P
 from sluice.functions.timecols import MICROS, lag_seconds, utc_day, utc_hour
+from sluice.operators.frequent import frequent_pairs, top_items
 from sluice.operators.sliding import prefix_sums, ranked_windows, sliding_counts, sliding_segments, top_k
 from sluice.sources.tables import STATUS_COLUMNS, replay_table, statuses
 
@@ -285,17 +286,20 @@ def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top ten English hashtags per UTC day.
+    """About the ten most used English hashtags per UTC day, from a summary of 2,000 counters a day.
 
-    Counts are exact: a partial aggregate per (day, hashtag) before the
-    shuffle keeps memory per task bounded by the distinct tags it sees, and
-    exact counts meet any error bound asked of an estimate.
+    Estimates exceed exact counts by less than a two-thousandth of the day's hashtags and never fall below them.
     """
     posts = _english(statuses(spark, tables_dir)).where(F.col("created_at").isNotNull())
-    counts = _tag_rows(posts.select("created_at", "text")).groupBy(
-        utc_day(F.col("created_at")).alias("day"), "hashtag"
-    ).agg(F.count(F.lit(1)).alias("estimate"))
-    return _ranked(counts, ["day"], "hashtag", "estimate", 10).select("day", "rank", "hashtag", "estimate")
+    tags = _tag_rows(posts.select(utc_day(F.col("created_at")).alias("day"), "text"))
+    return top_items(tags, "day", "hashtag", k=10, size=2000)
+
+
+def hashtag_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many English posts hold each pair of different hashtags, for pairs that two posts or more hold."""
+    tags = _tag_rows(_english(statuses(spark, tables_dir)).select("status_id", "text"))
+    pairs = frequent_pairs(tags, "status_id", "hashtag", least=2)
+    return pairs.select(F.col("first").alias("tag_a"), F.col("second").alias("tag_b"), F.col("baskets").alias("posts"))
 
 
 def approx_distinct_hashtags_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
