@@ -8,7 +8,7 @@ applied; reports "on arrival time" place every row, parsed or not, by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import logs as L
@@ -28,6 +28,7 @@ TOP_URLS_WINDOW_S = 300
 ALARM_WINDOW_S = 3000
 SLIDE_S = 1
 SESSION_GAP_S = 1800
+SILENCE_S = 300
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,6 +323,24 @@ def top_urls_per_server(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def silent_server_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times in which a web server sent no log line for more than five minutes, and when its lines came back.
+
+    A silence at the end counts if other servers went on for as long.  Of each stretch half as long as a
+    silence, only the first and the last line matter, so a server's lines are never sorted in one task.
+    """
+    at = F.unix_micros("received_at")
+    edges = access_lines(spark, tables_dir).groupBy(
+        L.server_of(F.col("file_name")).alias("server"), F.floor(at / F.lit(SILENCE_S * 500_000)).alias("_stretch")
+    ).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    following = F.lead("_first").over(Window.partitionBy("server").orderBy("_stretch"))
+    newest = access_lines(spark, tables_dir).agg(F.max(F.unix_micros("received_at"))).scalar()
+    silent = edges.withColumn("_next", following).where(F.coalesce("_next", newest) - F.col("_last") > SILENCE_S * 1_000_000)
+    return silent.select(
+        "server", F.timestamp_micros("_last").alias("last_line"), F.timestamp_micros(F.col("_last") + SILENCE_S * 1_000_000).alias("alarm_at"), F.timestamp_micros("_next").alias("resumed_at")
+    )
+
+
 def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server and hour of line time: lines, lines later than a minute and an hour, and the largest lag."""
     df = _parsed(spark, tables_dir).where(F.col("ts").isNotNull())
