@@ -197,9 +197,10 @@ class Trie:
     def words(self) -> dict[str, dict[bytes, int]]:
         """Numbers of words by language; 0 for all others and for the end of a piece, -1 for empty words."""
         out: dict[str, dict[bytes, int]] = defaultdict(lambda: Numbers({b"": -1}))
-        for name, number in zip(self.names.to_pylist(), self.numbers.tolist()):
-            lang, _, word = name.rpartition("\t")
-            out[lang][word.encode()] = number
+        for name, number in zip(self.names, self.numbers):
+            lang, _, word = name.as_py().rpartition("\t")
+            out[lang][word.encode()] = int(number)
+        del self.names, self.numbers
         return out
 
     def visits(self, lang: str, words: list[bytes]) -> Iterator[np.ndarray]:
@@ -230,16 +231,16 @@ def _counted(texts: DataFrame, shard: DataFrame) -> DataFrame:
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, totals = sent.value, defaultdict(int)
-        counts = np.zeros(len(trie.check), np.int64)
+        counts = np.zeros(len(trie.check), np.int32)
         for lang, words in _slabs(batches):
             totals[lang] += len(words) - words.count(b"") - words.count(b"\n")
             for states in trie.visits(lang, words):
-                counts += np.bincount(states, minlength=len(counts))
+                np.add.at(counts, states, 1)
         met = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(met), pa.string()), pa.array(met), pa.array(counts[met])], ["lang", "state", "n"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(met), pa.string()), pa.array(met), pa.array(counts[met].astype(np.int64))], ["lang", "state", "n"])
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())], ["lang", "state", "n"])
 
-    sums = texts.mapInArrow(visits, "lang string, state long, n long").groupBy("lang", "state").agg(F.sum("n").alias("n"))
+    sums = texts.mapInArrow(visits, "lang string, state long, n long").groupBy("lang", "state").agg(F.sum("n").alias("n")).checkpoint()
     split = pc.split_pattern(trie.names, "\t", max_splits=1, reverse=True)
     names = pa.table({
         "lang": pa.concat_arrays([langs, pc.list_element(split, 0)]),
