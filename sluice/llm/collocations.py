@@ -137,7 +137,6 @@ class Trie:
     """Double-array trie over the words of phrases: a state's child by word ``w`` is ``base[state] + w`` if ``check`` there names the state."""
 
     def __init__(self, langs: pa.Array, phrases: pa.ListArray):
-        """``states`` tells where each phrase ends."""
         owner = pc.list_parent_indices(phrases)
         named = pc.binary_join_element_wise(langs.take(owner), phrases.flatten(), "\t").dictionary_encode()
         self.names, words = named.dictionary, named.indices.to_numpy().astype(np.int64)
@@ -153,11 +152,11 @@ class Trie:
         self.check[: self.width] = 0
         self.base = np.zeros(len(self.check), np.int32)
         self.end = self.width
-        self.states = words[begins]
+        states = words[begins]
         for size in range(2, sizes.max(initial=0) + 1):
             longer = np.flatnonzero(sizes >= size)
-            pairs, back = np.unique(self.states[longer] * self.width + words[begins[longer] + size - 1], return_inverse=True)
-            self.states[longer] = self._placed(pairs // self.width, pairs % self.width)[back]
+            pairs, back = np.unique(states[longer] * self.width + words[begins[longer] + size - 1], return_inverse=True)
+            states[longer] = self._placed(pairs // self.width, pairs % self.width)[back]
         self.check, self.base = self.check[: self.end + self.width], self.base[: self.end + self.width]
 
     def _placed(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -203,6 +202,13 @@ class Trie:
         del self.names, self.numbers
         return out
 
+    def state(self, numbers: list[int]) -> int:
+        """Where the phrase ends that has words of these numbers."""
+        at = numbers[0]
+        for number in numbers[1:]:
+            at = int(self.base[at]) + number
+        return at
+
     def visits(self, lang: str, words: list[bytes]) -> Iterator[np.ndarray]:
         """States reached after one word from every position, after two, and so on."""
         numbers = np.fromiter(map(self.words[lang].__getitem__, words), np.int64, len(words))
@@ -222,12 +228,14 @@ class Numbers(dict):
         return 0
 
 
+_NAMED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("state", pa.int64())])
+
+
 def _counted(texts: DataFrame, shard: DataFrame) -> DataFrame:
     """How often the phrases of a shard, and their words, occur: ``lang``, ``phrase``, ``n``; all words of a language under a NULL phrase."""
-    spark, phrases = texts.sparkSession, shard.toArrow().combine_chunks()
-    langs, words = phrases["lang"].combine_chunks(), phrases["words"].combine_chunks()
-    trie = Trie(langs, words)
-    sent = spark.sparkContext.broadcast(trie)
+    phrases = shard.toArrow().combine_chunks()
+    sent = texts.sparkSession.sparkContext.broadcast(Trie(phrases["lang"].combine_chunks(), phrases["words"].combine_chunks()))
+    del phrases
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, totals = sent.value, defaultdict(int)
@@ -241,13 +249,20 @@ def _counted(texts: DataFrame, shard: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())], ["lang", "state", "n"])
 
     sums = texts.mapInArrow(visits, "lang string, state long, n long").groupBy("lang", "state").agg(F.sum("n").alias("n")).checkpoint()
-    split = pc.split_pattern(trie.names, "\t", max_splits=1, reverse=True)
-    names = pa.table({
-        "lang": pa.concat_arrays([langs, pc.list_element(split, 0)]),
-        "phrase": pa.concat_arrays([pc.binary_join(words, " "), pc.list_element(split, 1)]),
-        "state": np.concatenate([trie.states, trie.numbers]),
-    })
-    found = sums.drop("lang").join(spark.createDataFrame(names), "state").select("lang", "phrase", "n")
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, seen = sent.value, set()
+        for batch in batches:
+            rows = []
+            for lang, words in zip(batch["lang"].to_pylist(), batch["words"].to_pylist()):
+                numbers = [trie.words[lang][word.encode()] for word in words]
+                rows.append((lang, " ".join(words), trie.state(numbers)))
+                rows += [(lang, word, n) for word, n in zip(words, numbers) if n not in seen]
+                seen.update(numbers)
+            yield pa.RecordBatch.from_pylist([dict(zip(("lang", "phrase", "state"), row)) for row in rows], _NAMED)
+
+    named = shard.mapInArrow(names, "lang string, phrase string, state long").distinct()
+    found = sums.drop("lang").join(named, "state").select("lang", "phrase", "n")
     return found.unionByName(sums.where("state IS NULL").select("lang", F.lit(None).cast("string").alias("phrase"), "n"))
 
 
