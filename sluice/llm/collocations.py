@@ -32,8 +32,8 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcde
 SLAB = 2 << 20
 #: Words whose hash a task remembers, and codes that it counts together.
 KNOWN, CODES = 200_000, 1_000_000
-#: The bitmap of frequent codes has 2**28 bits (32 MB); each code sets two.
-BITS = 28
+#: The bitmap of frequent codes has 2**28 bits (32 MB); each code sets two, and one for the words beside it.
+BITS, PLACES = 28, 0x9E3779B1
 #: Phrases of one trie; with its arrays and words it takes about 100 MB.
 SHARD = 1_000_000
 
@@ -64,40 +64,47 @@ class Hashes(dict):
         return found
 
 
-def _phrase_codes(lang: str, words: list[bytes], hashes: Hashes, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For phrases of 2 to ``longest`` words: a 56-bit code for each start, whether a phrase starts there, and places in ``words``."""
+def _phrase_codes(lang: str, words: list[bytes], hashes: Hashes, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For phrases of 2 to ``longest`` words: a 56-bit code for each start, whether a phrase starts there, 12 bits of the words beside it, and places in ``words``."""
     codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     places = np.flatnonzero(codes != 1)
     codes = codes[places]
     whole, phrase = codes > 0, codes ^ np.uint64(xxhash.xxh64_intdigest(lang))
+    beside = (codes >> np.uint64(52)).astype(np.int16)
+    before, after = np.append(np.int16(0), beside[:-1]), np.append(beside, np.int16(0))
     for size in range(2, longest + 1):
         phrase = phrase[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[size - 1 :]
         phrase ^= phrase >> np.uint64(29)
         phrase *= np.uint64(0xBF58476D1CE4E5B9)
         whole = whole[:-1] & (codes[size - 1 :] > 0)
-        yield (phrase >> np.uint64(8)).astype(np.int64), whole, places
+        yield (phrase >> np.uint64(8)).astype(np.int64), whole, before[: len(whole)] ^ (after[size:] >> 1), places
 
 
 def _frequent_codes(texts: DataFrame, least: int, longest: int) -> np.ndarray:
-    """Bitmap of the codes that occur ``least`` times or more."""
+    """Bitmap of the codes that occur ``least`` times or more, and of each with the words beside it in one place.
 
-    def summed(codes: list[np.ndarray]) -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(codes), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["code", "n"])
+    That place spares the tasks from all writing out the same phrases.
+    """
+
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        codes, beside = map(np.concatenate, zip(*parts))
+        found, first, counts = np.unique(codes, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts), pa.array(beside[first])], ["code", "n", "beside"])
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held = Hashes(), []
         for lang, words in _slabs(batches):
-            held += [codes[whole] for codes, whole, _ in _phrase_codes(lang, words, hashes, longest)]
-            if sum(map(len, held)) >= CODES:
+            held += [(codes[whole], beside[whole]) for codes, whole, beside, _ in _phrase_codes(lang, words, hashes, longest)]
+            if sum(len(codes) for codes, _ in held) >= CODES:
                 yield summed(held)
                 held = []
         if held:
             yield summed(held)
 
-    codes = texts.mapInArrow(totals, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    codes = texts.mapInArrow(totals, "code long, n long, beside short").groupBy("code").agg(F.sum("n").alias("n"), F.min("beside").alias("beside")).where(F.col("n") >= least)
     mask = (1 << BITS) - 1
-    bit = F.explode(F.array(F.col("code").bitwiseAND(mask) + 1, F.shiftright("code", BITS) + 1))
+    chosen = F.col("code").bitwiseXOR(F.col("beside") * F.lit(PLACES)).bitwiseAND(mask)
+    bit = F.explode(F.array(F.col("code").bitwiseAND(mask) + 1, F.shiftright("code", BITS) + 1, chosen + 1))
     rows = codes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
@@ -116,13 +123,14 @@ def _candidates(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame
         has = lambda at: bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
         for lang, words in _slabs(batches):
             shorter = None
-            for size, (codes, kept, places) in enumerate(_phrase_codes(lang, words, hashes, longest), 2):
+            for size, (codes, kept, beside, places) in enumerate(_phrase_codes(lang, words, hashes, longest), 2):
                 if shorter is not None:
                     kept = kept & shorter[:-1] & shorter[1:]
                 starts = np.flatnonzero(kept)
                 starts = starts[has(codes[starts] & ((1 << BITS) - 1)) & has(codes[starts] >> BITS)]
                 shorter = np.zeros(len(codes), bool)
                 shorter[starts] = True
+                starts = starts[has((codes[starts] ^ (beside[starts].astype(np.int64) * PLACES)) & ((1 << BITS) - 1))]
                 new, first = np.unique(codes[starts], return_index=True)
                 fresh = ~np.isin(new, seen, assume_unique=True)
                 seen = np.concatenate([seen, new[fresh]])
