@@ -47,6 +47,8 @@ def stretches(token: str) -> list[str]:
         return [START + word]
     out = []
     for word in LETTERS.findall(token):
+        if not (word.isalpha() or any(map(str.isalpha, word))):
+            continue  # signs like ½, which are no letters
         out.append(START + word[:LONGEST])
         out += [word[at : at + LONGEST] for at in range(LONGEST, len(word), LONGEST)]
     return out
