@@ -42,9 +42,9 @@ def java_pattern(perl_pattern: str) -> str:
 COMMON_JAVA = java_pattern(COMMON_LOG_PATTERN)
 ZONED_JAVA = java_pattern(ZONED_LOG_PATTERN)
 
-# No group of a matching line can hold LF (``.`` and ``\S`` exclude it), so LF
-# separates the captured groups when one replace call captures them all.
-_SEP = "\n"
+# LF separates the captured groups when one replace call captures them all.  A matching
+# line holds none, but for the white space in a zoned line's bracket; there a vertical tab takes its place.
+_SEP, _OTHER_SPACE = "\n", "\x0b"
 
 
 def capture_groups(df: DataFrame, value: str, pattern: str, groups: int, name: str) -> DataFrame:
@@ -52,17 +52,18 @@ def capture_groups(df: DataFrame, value: str, pattern: str, groups: int, name: s
 
     One regex pass per row: a matching value is rewritten into its groups
     behind a leading separator, a value that does not match is left as it
-    is.  A matching line contains no LF, so a value holding LF never counts as
-    a match.  The rewrite is produced by a one-element ``explode`` so that
+    is.  Values holding LF are tested first.  The rewrite is produced by a one-element ``explode`` so that
     filters on the groups stay above it: pushed below, the optimizer would
     substitute (and so repeat) the regex in the filter.
     """
     replacement = _SEP + _SEP.join(f"${i}" for i in range(1, groups + 1))
-    rewritten = F.regexp_replace(F.col(value), F.lit(pattern), F.lit(replacement))
+    plain = F.when(~F.col(value).contains(_SEP), F.col(value)).when(
+        F.col(value).rlike(pattern), F.translate(value, _SEP, _OTHER_SPACE)
+    )
+    rewritten = F.regexp_replace(plain, F.lit(pattern), F.lit(replacement))
     rw = f"_{name}_rw"
     out = df.select("*", F.explode(F.array(rewritten)).alias(rw))
-    matched = F.col(rw).startswith(_SEP) & ~F.col(value).contains(_SEP)
-    groups_col = F.when(matched, F.slice(F.split(F.col(rw), _SEP), 2, groups))
+    groups_col = F.when(F.col(rw).startswith(_SEP), F.slice(F.split(F.col(rw), _SEP), 2, groups))
     return out.select(*[F.col(c) for c in df.columns], groups_col.alias(name))
 
 

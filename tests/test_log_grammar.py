@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sluice.functions import logs as L
+from sluice.plans.logs import zoned_status_dates
 
 T = "[10/Mar/2024:12:00:00 +0000]"
 R = '"GET /a HTTP/1.1"'
@@ -73,3 +74,12 @@ def test_zoned_grammar_needs_space_in_bracket(spark):
     assert sorted(rows, key=lambda r: (r.status, r.d or 0)) == sorted(
         [(200, base), (0, base - 19800), (200, None)], key=lambda r: (r[0], r[1] or 0)
     )
+
+
+def test_line_feed_before_the_zone(spark):
+    line = '10.0.0.1 - - [10/Mar/2026:12:00:00\n+0530] "GET /a HTTP/1.1" 200 1'
+    made_up = [line, line.replace("\n", " "), line.replace("GET ", "GET\n"), "\n" + line, "\n\n"]
+    frame = spark.createDataFrame([(v,) for v in made_up], "value string")
+    found = zoned_status_dates(frame).select("status", F.unix_seconds("date")).collect()
+    assert [tuple(r) for r in found] == [(200, 1773124200)] * 2
+    assert [r[0] for r in frame.select(L.matches_zoned(F.col("value"))).collect()] == [True, True, False, False, False]
