@@ -38,7 +38,31 @@ def test_article_inside_a_form_or_named_wrapper():
     assert main(f"{article}<div class=sidebar><article>a teaser that is longer than the article</article></div>") == ["Title", "long enough text"]
 
 
-def test_repeated_runs_match_brute_force(spark):
+def test_names_made_from_the_text_do_not_hide_it():
+    kept = ["Related work", "Social impact", "The share price fell", "Login", "after"]
+    page = (
+        "<article><h2 id='related-work'>Related work</h2><h2 id=social-impact>Social impact</h2><svg/>"
+        "<p class='share-price'>The share price fell<section id='login-flow'>Login</section><svg viewBox='0 0'><path/>no</svg>"
+        "<title-card></title-card><style-guide>after</style-guide><p class=ad>Buy</p><div class='related-posts'>More</div></article>"
+    )
+    assert [t for p, t in html_text.blocks(page) if p == "main"] == kept
+    assert html_text.blocks("<h2 id=related-work>Related") == [("open", "Related")]
+    framed = "<form id=aspnet><nav>Home</nav><div class=sidebar>Links</div><h1>Title</h1><p>text</form>"
+    assert [t for p, t in html_text.blocks(framed) if p == "open"] == ["Title", "text"]
+    assert [t for p, t in html_text.blocks("<p>post</p>" + framed) if p == "open"] == ["post"]
+
+
+def test_repeats_are_found_across_ranges(spark, monkeypatch):
+    """The same texts as with one range, though a notice on all pages fills many ranges of the sorted array."""
+    notice = "<div>this shop is closed for stocktaking</div><div>until the end of the week</div>"
+    rows = [(i, f"http://h.example/{i}", (notice if i % 3 else "") + f"<p>page {i} has {i * i} words of its own</p>") for i in range(400)]
+    monkeypatch.setattr(html_text, "RANGE", 40)
+    texts = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert texts == {i: f"page {i} has {i * i} words of its own" for i in range(400)}
+
+
+def test_repeated_runs_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "RANGE", 50)
     rng = random.Random(4)
     pages = [[" ".join(rng.choice("ab") for _ in range(rng.choice((1, 2, 3, 9)))) for _ in range(rng.randrange(1, 25))] for _ in range(60)]
     n = lambda blocks: sum(len(b.split()) for b in blocks)
