@@ -28,6 +28,25 @@ def test_clauses_weigh_aim_denial_and_report():
     assert heaviest("IDIOTS!") == heaviest("idiot")
 
 
+def test_threats_need_a_target():
+    found = toxicity.ToxicityModel({"kill": 3.0, "idiot": 3.0, "git ": 3.0}).automaton()
+    threat = lambda text: toxicity.clause_features(text, found)[3]
+    assert threat("I will kill you") == threat("Dich will ich kill") > threat("He said: I will kill you") > threat("I will not kill you")
+    assert threat("I will not kill you") > threat("kill the lights") > threat("You idiot") == 0
+    heaviest = lambda text: toxicity.clause_features(text, found)[2]
+    assert heaviest("I will kill you") > heaviest("an idiot") > heaviest("kill the lights")
+    assert heaviest("a git!") == heaviest("git") == heaviest("idiot") and heaviest("github") == heaviest("digit") == 0
+
+
+def test_short_words_are_learned_whole(spark):
+    """Made-up words; "zub" marks the toxic texts, and "zubalo" is harmless."""
+    rows = [(i, f"ena {'zub' if i % 2 else 'zubalo'} oma {i}", i % 2) for i in range(100)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(frame, frame)
+    assert "zub " in model.stems and "zub" not in model.stems
+    assert all((r.score > 0.5) == r.toxic for r in toxicity.judge(frame, model).collect())
+
+
 def test_insults_are_learned_from_labels(spark):
     """Made-up words; "grumblat" with any ending marks the toxic texts."""
     rng = random.Random(1)
