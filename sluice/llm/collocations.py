@@ -34,6 +34,8 @@ SLAB = 2 << 20
 KNOWN, CODES = 200_000, 1_000_000
 #: The bitmap of frequent codes has 2**28 bits (32 MB); each code sets two, and one for the words beside it.
 BITS, PLACES = 28, 0x9E3779B1
+#: Bytes of text for each range of codes that is summed together.
+RANGE = 8 << 20
 #: Phrases of one trie; with its arrays and words it takes about 100 MB.
 SHARD = 1_000_000
 
@@ -65,12 +67,12 @@ class Hashes(dict):
 
 
 def _phrase_codes(lang: str, words: list[bytes], hashes: Hashes, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For phrases of 2 to ``longest`` words: a 56-bit code for each start, whether a phrase starts there, 12 bits of the words beside it, and places in ``words``."""
+    """For phrases of 2 to ``longest`` words: a 56-bit code for each start, whether a phrase starts there, 8 bits of the words beside it, and places in ``words``."""
     codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     places = np.flatnonzero(codes != 1)
     codes = codes[places]
     whole, phrase = codes > 0, codes ^ np.uint64(xxhash.xxh64_intdigest(lang))
-    beside = (codes >> np.uint64(52)).astype(np.int16)
+    beside = (codes >> np.uint64(56)).astype(np.int16)
     before, after = np.append(np.int16(0), beside[:-1]), np.append(beside, np.int16(0))
     for size in range(2, longest + 1):
         phrase = phrase[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[size - 1 :]
@@ -80,28 +82,59 @@ def _phrase_codes(lang: str, words: list[bytes], hashes: Hashes, longest: int) -
         yield (phrase >> np.uint64(8)).astype(np.int64), whole, before[: len(whole)] ^ (after[size:] >> 1), places
 
 
+def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each code begins in sorted marks, and how often it occurs; the lowest 8 bits of a mark are not the code's."""
+    firsts = np.flatnonzero(np.append(True, marks[1:] >> np.uint64(8) != marks[:-1] >> np.uint64(8))[: len(marks)])
+    return firsts, np.diff(firsts, append=len(marks))
+
+
+def _capped(parts: list[np.ndarray], least: int) -> np.ndarray:
+    """Marks in order, at most ``least`` of each code: more would not tell more."""
+    marks = np.sort(np.concatenate(parts))
+    firsts, sizes = _runs(marks)
+    return marks[np.arange(len(marks)) - np.repeat(firsts, sizes) < least]
+
+
 def _frequent_codes(texts: DataFrame, least: int, longest: int) -> np.ndarray:
     """Bitmap of the codes that occur ``least`` times or more, and of each with the words beside it in one place.
 
-    That place spares the tasks from all writing out the same phrases.
+    That place spares the tasks from all writing out the same phrases.  A phrase travels as a mark of 8 bytes, its
+    code and the words beside it, packed with all others of a range of codes.
     """
+    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE + 1
 
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        codes, beside = map(np.concatenate, zip(*parts))
-        found, first, counts = np.unique(codes, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts), pa.array(beside[first])], ["code", "n", "beside"])
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held = Hashes(), []
+        borders = np.array([((k << 56) // ranges) << 8 for k in range(ranges)], np.uint64)
+
+        def dealt() -> pa.RecordBatch:
+            marks = _capped(held, least)
+            begins = np.append(np.searchsorted(marks, borders), len(marks))
+            filled = np.flatnonzero(np.diff(begins))
+            return pa.RecordBatch.from_arrays([pa.array(filled), pa.array([marks[begins[k] : begins[k + 1]].tobytes() for k in filled], pa.binary())], ["range", "marks"])
+
         for lang, words in _slabs(batches):
-            held += [(codes[whole], beside[whole]) for codes, whole, beside, _ in _phrase_codes(lang, words, hashes, longest)]
-            if sum(len(codes) for codes, _ in held) >= CODES:
-                yield summed(held)
+            held += [codes[whole].astype(np.uint64) << np.uint64(8) | beside[whole].astype(np.uint64) for codes, whole, beside, _ in _phrase_codes(lang, words, hashes, longest)]
+            if sum(map(len, held)) >= CODES:
+                yield dealt()
                 held = []
         if held:
-            yield summed(held)
+            yield dealt()
 
-    codes = texts.mapInArrow(totals, "code long, n long, beside short").groupBy("code").agg(F.sum("n").alias("n"), F.min("beside").alias("beside")).where(F.col("n") >= least)
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, room = [], 0, CODES
+        for batch in batches:
+            held += [np.frombuffer(marks.as_buffer(), np.uint64) for marks in batch["marks"]]
+            size += batch["marks"].nbytes // 8
+            if size > room:
+                held = [_capped(held, least)]
+                size, room = len(held[0]), 2 * len(held[0]) + CODES
+        marks = _capped(held, least)
+        firsts, sizes = _runs(marks)
+        found = marks[firsts[sizes >= least]]
+        yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(8)).astype(np.int64)), pa.array((found & np.uint64(255)).astype(np.int64))], ["code", "beside"])
+
+    codes = texts.mapInArrow(packed, "range long, marks binary").groupBy("range").applyInArrow(frequent, "code long, beside long")
     mask = (1 << BITS) - 1
     chosen = F.col("code").bitwiseXOR(F.col("beside") * F.lit(PLACES)).bitwiseAND(mask)
     bit = F.explode(F.array(F.col("code").bitwiseAND(mask) + 1, F.shiftright("code", BITS) + 1, chosen + 1))
