@@ -521,6 +521,17 @@ def hourly_hashtag_rollup_upsert(spark: SparkSession, tables_dir: str) -> DataFr
     return jobs.read_hourly_rollup(spark, f"{folder}/table")
 
 
+def compact_post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of an archive of English posts that merges the small files of finished days, built by a stream over the feed."""
+    from sluice.streaming import jobs, stored
+
+    folder = new_folder(spark, "post_archive")
+    stream = replay_table(spark, tables_dir, "statuses")
+    # Nobody else reads this archive, so replaced files can go at once.
+    jobs.run_until_idle(stored.compacting_archive(stream, f"{folder}/archive", f"{folder}/checkpoint", keep_s=0))
+    return stored.archive_days(spark, f"{folder}/archive")
+
+
 def normalized_hashtag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top twenty hashtags per day over all languages, with spellings of one tag counted together."""
     posts = statuses(spark, tables_dir).where(F.col("text").isNotNull() & F.col("created_at").isNotNull())
