@@ -17,6 +17,7 @@ REPORTS = [
     "archive_hindi_text_capped",
     "post_length_histogram",
     "top_posting_authors",
+    "compact_post_archive",
 ]
 
 
