@@ -14,6 +14,7 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -145,8 +146,8 @@ class Pieces(dict):
                 end -= 1
         return out[::-1]
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.word_ids(SPACE + word.replace(" ", SPACE))
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = tuple(self.word_ids(SPACE + word.replace(" ", SPACE)))
         if len(word) <= LONG:
             if self.held >= CACHED_CHARACTERS:
                 self.clear()
@@ -155,13 +156,13 @@ class Pieces(dict):
             self.held += len(word) + 1
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> array:
         text = text.replace(SPACE, " ")
         if "  " in text or text[-1:] == " " or text[:1] == " ":
             words = [word[1:] for word in WORDS.findall(" " + text)]
         else:
             words = text.split(" ") if text else []
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), dtype="int32")
+        return array("i", chain.from_iterable(map(self.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """Text of ``ids`` without the space put before it; each byte that is not part of UTF-8 becomes U+FFFD."""
@@ -181,12 +182,19 @@ def encode(text: str | Column = "text", folder: str | None = None) -> Column:
     """Column of type array<int>: the ids of each whole text, none for NULL and empty texts."""
     path = vocabulary_file(folder)
 
+    def of_batch(pieces: Pieces, texts: pa.Array) -> pa.Array:
+        # The ids of a batch can be large: they are kept once, and not beyond the batch.
+        found, ends = array("i"), [0]
+        for text in texts:
+            found.extend(pieces.encode(text.as_py() or ""))
+            ends.append(len(found))
+        values = pa.Array.from_buffers(pa.int32(), len(found), [None, pa.py_buffer(found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = loaded(path)
         for texts in batches:
-            found = [pieces.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, found)], dtype="int32")
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "int32"), *found]))
+            yield of_batch(pieces, texts)
 
     # Spark evaluates a non-deterministic function once, even where several columns are made from its result.
     return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
