@@ -77,7 +77,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 SITE_RULES = [
     ("allow", "org/"),
     ("block", "example.org/es/"),
-    ("allow", "example.org/en/1"),
+    ("block", "example.org/en/1"),
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 ]
