@@ -34,6 +34,8 @@ SLAB = 2 << 20
 KNOWN, CODES = 200_000, 1_000_000
 #: The bitmap of frequent codes has 2**28 bits (32 MB); each code sets two, and one for the words beside it.
 BITS, PLACES = 28, 0x9E3779B1
+#: Languages are hashed apart from words, so that "es" in English and "en" in Spanish don't cancel out alike.
+LANGUAGE_SEED = 1
 #: Bytes of text for each range of codes that is summed together.
 RANGE = 8 << 20
 #: Phrases of one trie; with its arrays and words it takes about 100 MB.
@@ -71,7 +73,7 @@ def _phrase_codes(lang: str, words: list[bytes], hashes: Hashes, longest: int) -
     codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     places = np.flatnonzero(codes != 1)
     codes = codes[places]
-    whole, phrase = codes > 0, codes ^ np.uint64(xxhash.xxh64_intdigest(lang))
+    whole, phrase = codes > 0, codes ^ np.uint64(xxhash.xxh64_intdigest(lang, LANGUAGE_SEED))
     beside = (codes >> np.uint64(56)).astype(np.int16)
     before, after = np.append(np.int16(0), beside[:-1]), np.append(beside, np.int16(0))
     for size in range(2, longest + 1):
