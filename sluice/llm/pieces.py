@@ -17,7 +17,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -47,7 +46,7 @@ codecs.register_error("replace_each_byte", _each_byte)
 
 
 class Pieces(dict):
-    """A vocabulary with the prefix-table encoder and the decoder; as a dict, ids by word, found when asked for."""
+    """A vocabulary with the prefix-table encoder and the decoder; as a dict, packed ids by word, found when asked for."""
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
@@ -146,8 +145,8 @@ class Pieces(dict):
                 end -= 1
         return out[::-1]
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.word_ids(SPACE + word.replace(" ", SPACE)))
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.word_ids(SPACE + word.replace(" ", SPACE))).tobytes()
         if len(word) <= LONG:
             if self.held >= CACHED_CHARACTERS:
                 self.clear()
@@ -162,7 +161,14 @@ class Pieces(dict):
             words = [word[1:] for word in WORDS.findall(" " + text)]
         else:
             words = text.split(" ") if text else []
-        return array("i", chain.from_iterable(map(self.__getitem__, words)))
+        return array("i", b"".join(map(self.__getitem__, words)))
+
+    def forget(self) -> None:
+        """Free the memory that remembered words and pairs take."""
+        self.clear()
+        self.pairs.clear()
+        self.edges.clear()
+        self.held = 0
 
     def decode(self, ids: list[int]) -> str:
         """Text of ``ids`` without the space put before it; each byte that is not part of UTF-8 becomes U+FFFD."""
@@ -200,13 +206,20 @@ def encode(text: str | Column = "text", folder: str | None = None) -> Column:
     return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
 
 
+def decoded(path: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts of batches of lists of ids."""
+    pieces = loaded(path)
+    # This process may have encoded before; another one does now, and remembers its own words.
+    pieces.forget()
+    for lists in batches:
+        yield pa.array([pieces.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+
+
 def decode(ids: str | Column = "ids", folder: str | None = None) -> Column:
     """Column of type string: the text of each list of ids, empty for NULL."""
     path = vocabulary_file(folder)
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = loaded(path)
-        for lists in batches:
-            yield pa.array([pieces.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+        return decoded(path, batches)
 
     return F.arrow_udf(texts, "string").asNondeterministic()(ids)

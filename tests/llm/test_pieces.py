@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from sluice.llm import pieces
@@ -37,6 +38,15 @@ def test_small_caches_change_nothing(monkeypatch):
     assert own.encode(text).tolist() == library.encode(text)
 
 
+def test_a_process_that_decodes_remembers_no_words():
+    path = pieces.vocabulary_file()
+    own = pieces.loaded(path)
+    ids = own.encode("words of an earlier task").tolist()
+    assert own and own.pairs and own.edges
+    assert [t.to_pylist() for t in pieces.decoded(path, iter([pa.array([ids, None])]))] == [["words of an earlier task", ""]]
+    assert not (own or own.pairs or own.edges or own.held)
+
+
 def test_whole_table(spark, scratch_dir):
     rows = [(i, t, 0) for i, t in enumerate(ODD)]
     spark.createDataFrame(rows, "doc_id long, text string, ids int").write.parquet(f"{scratch_dir}/documents.parquet")
