@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.config import ensure_checkpoint_dir
 from sluice.sources.tables import statuses
 
 LANGUAGES = ["en", "hi", "es", "pt", "ja", "ar", "fr", "in", "tr", "de"]
@@ -27,7 +28,10 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     first = F.min_by(F.struct("lang", "text"), F.struct("received_at", "lang", "text"))
     posts = statuses(spark, tables_dir).where("text <> ''").groupBy("status_id").agg(first.alias("p"))
-    posts = posts.select("status_id", "p.lang", text_pieces(F.col("p.text")).alias("pieces"))
+    # Learning and predicting read each post several times; its deliveries are compared once.
+    ensure_checkpoint_dir(spark)
+    posts = posts.select("status_id", "p.lang", "p.text").checkpoint()
+    posts = posts.select("status_id", "lang", text_pieces(F.col("text")).alias("pieces"))
     labelled = posts.where(F.col("lang").isin(LANGUAGES) & (F.pmod("status_id", F.lit(5)) != 0))
     if labelled.isEmpty():
         return posts.select("status_id", F.lit(LANGUAGES[0]).alias("predicted_lang"))

@@ -153,3 +153,13 @@ def test_language_of_posts_held_out_of_learning(spark):
     known = posts.where(F.col("lang").isin(languages.LANGUAGES) & (F.col("status_id") % 5 == 0)).select("status_id", "lang").distinct()
     right = known.join(found, "status_id").agg(F.avg((F.col("lang") == F.col("predicted_lang")).cast("int"))).first()[0]
     assert right >= 0.9
+
+
+def test_deliveries_of_posts_are_compared_once(spark, scratch_dir):
+    """Made-up posts."""
+    post = lambda i, lang, text: (i, START, START, lang, text, None, None, None)
+    posts = [post(1, "en", "the weather is nice"), post(1, "en", "the weather is nice"), post(2, "es", "hace buen tiempo"), post(3, None, "hace tiempo")]
+    spark.createDataFrame(posts, STATUSES_SCHEMA).write.parquet(f"{scratch_dir}/statuses.parquet")
+    found = languages.language_identification(spark, scratch_dir)
+    assert rows(found) == Counter([(1, "en"), (2, "es"), (3, "es")])
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
