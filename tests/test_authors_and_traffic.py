@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.logs import COMMON_LOG_PATTERN
-from sluice.plans import authors, languages, traffic
+from sluice.plans import authors, languages, logs, traffic
 from sluice.sources.tables import ACCESS_LINES_SCHEMA, STATUSES_SCHEMA, read_parquet_stream
 from sluice.streaming import jobs
 
@@ -163,3 +163,13 @@ def test_deliveries_of_posts_are_compared_once(spark, scratch_dir):
     found = languages.language_identification(spark, scratch_dir)
     assert rows(found) == Counter([(1, "en"), (2, "es"), (3, "es")])
     assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_estimates_of_url_windows_take_two_shuffles(spark, scratch_dir):
+    """Made-up lines."""
+    land_lines(spark, scratch_dir, [line(s, "GET /a HTTP/1.1") for s in (0, 0, 9_000)] + [line(1, "GET /b HTTP/1.1", stamp="-")])
+    found = logs.approx_url_window_counts(spark, scratch_dir)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    first = int(datetime(2026, 3, 2, 0, 30, 1, tzinfo=timezone.utc).timestamp())
+    found = found.select(F.unix_seconds("window_end"), "url", "estimate").collect()
+    assert sorted(map(tuple, found)) == [(first + s, "/a", 3) for s in range(300)]
