@@ -1,21 +1,22 @@
 """Find phrases whose words belong together, per language.
 
-Counting every phrase of a corpus by shuffling it is dear, so phrases are counted where the text is:
+The text is read three times, however many phrases it holds:
 
-1. **Totals by hash.**  Each task counts hash codes of its phrases; a phrase is a candidate only if its
+1. **Size.**  The bytes of text decide into how many ranges phrases are dealt.
+2. **Totals by hash.**  Each task sends short hash codes of its phrases; a phrase is a candidate only if its
    code, and those of the shorter phrases in it, reach ``least`` over all texts.  Codes may collide,
    which adds candidates and never loses one.  What tasks need of it is a bitmap of fixed size.
-2. **Tries.**  Candidates are dealt into shards of bounded size, and each shard becomes a double-array
-   trie over words that every task gets.  A task advances the states of all its text positions together,
-   one word at a time, and counts the states that it meets.  The counts of all tasks are summed.
-3. **Scores** are exact: they come from the summed counts in decimal arithmetic.
+3. **Tries.**  A task grows a trie of the candidates in a stretch of text, one word deeper at a time for all
+   positions together, and counts how often each state is met.  Phrases travel with their counts, packed by
+   range, and the counts of all tries are summed phrase by phrase.
+
+**Scores** are exact: they come from the summed counts in decimal arithmetic.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,12 @@ from sluice.config import ensure_checkpoint_dir
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 #: Bytes of text that a task takes apart at once.
 SLAB = 2 << 20
-#: Words whose hash a task remembers, and codes that it counts together.
-KNOWN, CODES = 200_000, 1_000_000
-#: The bitmap of frequent codes has 2**28 bits (32 MB); each code sets two, and one for the words beside it.
-BITS, PLACES = 28, 0x9E3779B1
-#: Languages are hashed apart from words, so that "es" in English and "en" in Spanish don't cancel out alike.
-LANGUAGE_SEED = 1
+#: Words, ends of pieces included, whose codes a task sends together, and words of one trie.
+CODES, SHARD = 600_000, 700_000
+#: The bitmap of frequent codes has 2**28 bits (32 MB); each code sets two.
+BITS = 28
 #: Bytes of text for each range of codes that is summed together.
 RANGE = 8 << 20
-#: Phrases of one trie; with its arrays and words it takes about 100 MB.
-SHARD = 1_000_000
 
 
 def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -58,274 +55,195 @@ def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]
             yield lang, take(lang)
 
 
-class Hashes(dict):
-    """64-bit hashes of words; 0 ends a piece and 1 is an empty word."""
+class Stretch:
+    """Words of texts by number; 0 ends a piece.  Equal words of two languages have numbers and hashes of their own."""
+
+    def __init__(self):
+        self.langs, self.words, self.hashes, self.parts, self.size = [""], [b""], [0], [], 0
+        self.known: dict[str, Numbers] = {}
+
+    def add(self, lang: str, words: list[bytes]) -> None:
+        known = self.known.get(lang) or self.known.setdefault(lang, Numbers(self, lang))
+        numbers = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+        self.parts += [numbers[numbers >= 0], np.zeros(1, np.int32)]
+        self.size += len(self.parts[-2]) + 1
+
+    def phrases(self, numbers: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 2 to ``longest`` words: a 64-bit code for each start, and whether a phrase starts there."""
+        codes, whole = np.array(self.hashes, np.uint64)[numbers], numbers > 0
+        phrase = codes
+        for size in range(2, longest + 1):
+            phrase = phrase[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[size - 1 :]
+            phrase ^= phrase >> np.uint64(29)
+            phrase *= np.uint64(0xBF58476D1CE4E5B9)
+            phrase ^= phrase >> np.uint64(32)
+            whole = whole[:-1] & (numbers[size - 1 :] > 0)
+            yield phrase, whole
+
+
+class Numbers(dict):
+    """Numbers of a language's words in a stretch; -1 for empty words."""
+
+    def __init__(self, stretch: Stretch, lang: str):
+        super().__init__({b"": -1, b"\n": 0})
+        self.stretch, self.lang, self.seed = stretch, lang, xxhash.xxh64_intdigest(lang)
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN:
-            self.clear()
-        self[word] = found = (0 if word == b"\n" else 1) if word in (b"", b"\n") else xxhash.xxh64_intdigest(word) | 2
-        return found
-
-
-def _phrase_codes(lang: str, words: list[bytes], hashes: Hashes, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For phrases of 2 to ``longest`` words: a 56-bit code for each start, whether a phrase starts there, 8 bits of the words beside it, and places in ``words``."""
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    places = np.flatnonzero(codes != 1)
-    codes = codes[places]
-    whole, phrase = codes > 0, codes ^ np.uint64(xxhash.xxh64_intdigest(lang, LANGUAGE_SEED))
-    beside = (codes >> np.uint64(56)).astype(np.int16)
-    before, after = np.append(np.int16(0), beside[:-1]), np.append(beside, np.int16(0))
-    for size in range(2, longest + 1):
-        phrase = phrase[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[size - 1 :]
-        phrase ^= phrase >> np.uint64(29)
-        phrase *= np.uint64(0xBF58476D1CE4E5B9)
-        whole = whole[:-1] & (codes[size - 1 :] > 0)
-        yield (phrase >> np.uint64(8)).astype(np.int64), whole, before[: len(whole)] ^ (after[size:] >> 1), places
+        self[word] = number = len(self.stretch.words)
+        self.stretch.langs.append(self.lang)
+        self.stretch.words.append(word)
+        self.stretch.hashes.append(xxhash.xxh64_intdigest(word, self.seed))
+        return number
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[Stretch, np.ndarray]]:
+    """Texts in stretches of ``size`` words or little more, with the numbers of their words."""
+    stretch = Stretch()
+    for lang, words in _slabs(batches):
+        stretch.add(lang, words)
+        if stretch.size >= size:
+            yield stretch, np.concatenate(stretch.parts)
+            stretch = Stretch()
+    if stretch.size:
+        yield stretch, np.concatenate(stretch.parts)
+
+
+def _range_of(codes: np.ndarray, ranges: int) -> np.ndarray:
+    """The range of each code, by its upper half."""
+    return (codes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+
+
+def _bits(dealt: np.ndarray | int, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two places in the bitmap of codes with these ranges and lower halves."""
+    mixed = (marks.astype(np.uint64) | np.uint64(dealt) << np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> np.uint64(64 - BITS)).astype(np.int64), (mixed >> np.uint64(64 - 2 * BITS) & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
 
 def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each code begins in sorted marks, and how often it occurs; the lowest 8 bits of a mark are not the code's."""
-    firsts = np.flatnonzero(np.append(True, marks[1:] >> np.uint64(8) != marks[:-1] >> np.uint64(8))[: len(marks)])
+    """Where each mark begins among sorted ones, and how often it occurs."""
+    firsts = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])[: len(marks)])
     return firsts, np.diff(firsts, append=len(marks))
 
 
 def _capped(parts: list[np.ndarray], least: int) -> np.ndarray:
-    """Marks in order, at most ``least`` of each code: more would not tell more."""
+    """Marks in order, at most ``least`` of each: more would not tell more."""
     marks = np.sort(np.concatenate(parts))
     firsts, sizes = _runs(marks)
     return marks[np.arange(len(marks)) - np.repeat(firsts, sizes) < least]
 
 
-def _frequent_codes(texts: DataFrame, least: int, longest: int) -> np.ndarray:
-    """Bitmap of the codes that occur ``least`` times or more, and of each with the words beside it in one place.
+def _frequent_codes(texts: DataFrame, ranges: int, least: int, longest: int) -> np.ndarray:
+    """Bitmap of the codes that occur ``least`` times or more.
 
-    That place spares the tasks from all writing out the same phrases.  A phrase travels as a mark of 8 bytes, its
-    code and the words beside it, packed with all others of a range of codes.
+    Codes travel packed with all others of their range, as marks of 4 bytes: a range has so few that their
+    lower halves tell nearly all apart.
     """
-    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE + 1
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held = Hashes(), []
-        borders = np.array([((k << 56) // ranges) << 8 for k in range(ranges)], np.uint64)
-
-        def dealt() -> pa.RecordBatch:
-            marks = _capped(held, least)
-            begins = np.append(np.searchsorted(marks, borders), len(marks))
-            filled = np.flatnonzero(np.diff(begins))
-            return pa.RecordBatch.from_arrays([pa.array(filled), pa.array([marks[begins[k] : begins[k + 1]].tobytes() for k in filled], pa.binary())], ["range", "marks"])
-
-        for lang, words in _slabs(batches):
-            held += [codes[whole].astype(np.uint64) << np.uint64(8) | beside[whole].astype(np.uint64) for codes, whole, beside, _ in _phrase_codes(lang, words, hashes, longest)]
-            if sum(map(len, held)) >= CODES:
-                yield dealt()
-                held = []
-        if held:
-            yield dealt()
+        borders = np.array([-(-(k << 32) // ranges) << 32 for k in range(ranges)], np.uint64)
+        for stretch, numbers in _stretches(batches, CODES):
+            codes = _capped([codes[whole] for codes, whole in stretch.phrases(numbers, longest)], least)
+            begins = np.append(np.searchsorted(codes, borders), len(codes))
+            filled, marks = np.flatnonzero(np.diff(begins)), codes.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array([marks[begins[k] : begins[k + 1]].tobytes() for k in filled], pa.binary())], ["range", "marks"])
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, room = [], 0, CODES
+        held, size, room, dealt = [], 0, 2 * CODES, 0
         for batch in batches:
-            held += [np.frombuffer(marks.as_buffer(), np.uint64) for marks in batch["marks"]]
-            size += batch["marks"].nbytes // 8
+            dealt = batch["range"][0].as_py() if len(batch) else dealt
+            held += [np.frombuffer(marks.as_buffer(), np.uint32) for marks in batch["marks"]]
+            size += batch["marks"].nbytes // 4
             if size > room:
                 held = [_capped(held, least)]
-                size, room = len(held[0]), 2 * len(held[0]) + CODES
+                size, room = len(held[0]), 2 * len(held[0]) + 2 * CODES
         marks = _capped(held, least)
         firsts, sizes = _runs(marks)
-        found = marks[firsts[sizes >= least]]
-        yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(8)).astype(np.int64)), pa.array((found & np.uint64(255)).astype(np.int64))], ["code", "beside"])
-
-    codes = texts.mapInArrow(packed, "range long, marks binary").groupBy("range").applyInArrow(frequent, "code long, beside long")
-    mask = (1 << BITS) - 1
-    chosen = F.col("code").bitwiseXOR(F.col("beside") * F.lit(PLACES)).bitwiseAND(mask)
-    bit = F.explode(F.array(F.col("code").bitwiseAND(mask) + 1, F.shiftright("code", BITS) + 1, chosen + 1))
-    rows = codes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
-    )
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_bits(dealt, marks[firsts[sizes >= least]])) + 1)], ["bit"])
+
+    bits = texts.mapInArrow(packed, "range long, marks binary").groupBy("range").applyInArrow(frequent, "bit long")
+    rows = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     bitmap = np.zeros((1 << BITS) >> 3, np.uint8)
     for row in rows.toLocalIterator():
         bitmap[(row.part - 1) * 4096 :][:4096] = np.frombuffer(row.bits, np.uint8)
     return bitmap
 
 
-def _candidates(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
-    """Distinct phrases of which the codes, and those of all phrases in them, are frequent: ``lang``, ``words``."""
-    frequent = texts.sparkSession.sparkContext.broadcast(bitmap)
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bits, seen = Hashes(), frequent.value, np.empty(0, np.int64)
-        has = lambda at: bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
-        for lang, words in _slabs(batches):
-            shorter = None
-            for size, (codes, kept, beside, places) in enumerate(_phrase_codes(lang, words, hashes, longest), 2):
-                if shorter is not None:
-                    kept = kept & shorter[:-1] & shorter[1:]
-                starts = np.flatnonzero(kept)
-                starts = starts[has(codes[starts] & ((1 << BITS) - 1)) & has(codes[starts] >> BITS)]
-                shorter = np.zeros(len(codes), bool)
-                shorter[starts] = True
-                starts = starts[has((codes[starts] ^ (beside[starts].astype(np.int64) * PLACES)) & ((1 << BITS) - 1))]
-                new, first = np.unique(codes[starts], return_index=True)
-                fresh = ~np.isin(new, seen, assume_unique=True)
-                seen = np.concatenate([seen, new[fresh]])
-                phrases = [[words[p] for p in places[at : at + size]] for at in starts[first[fresh]]]
-                if phrases:
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), pa.array(phrases, pa.list_(pa.binary())).cast(pa.list_(pa.string()))], ["lang", "words"])
-
-    return texts.mapInArrow(found, "lang string, words array<string>").distinct()
-
-
-class Trie:
-    """Double-array trie over the words of phrases: a state's child by word ``w`` is ``base[state] + w`` if ``check`` there names the state."""
-
-    def __init__(self, langs: pa.Array, phrases: pa.ListArray):
-        owner = pc.list_parent_indices(phrases)
-        named = pc.binary_join_element_wise(langs.take(owner), phrases.flatten(), "\t").dictionary_encode()
-        self.names, words = named.dictionary, named.indices.to_numpy().astype(np.int64)
-        sizes = pc.list_value_length(phrases).to_numpy()
-        begins = np.cumsum(sizes) - sizes
-        # Words that follow others often get small numbers, which lets children lie close together.
-        later = np.ones(len(words), bool)
-        later[begins] = False
-        self.numbers = np.empty(len(self.names), np.int64)
-        self.numbers[np.argsort(-np.bincount(words[later], minlength=len(self.names)), kind="stable")] = np.arange(1, len(self.names) + 1)
-        words, self.width = self.numbers[words], len(self.names) + 1
-        self.check = np.full(4 * self.width + 4 * len(phrases), -1, np.int32)
-        self.check[: self.width] = 0
-        self.base = np.zeros(len(self.check), np.int32)
-        self.end = self.width
-        states = words[begins]
-        for size in range(2, sizes.max(initial=0) + 1):
-            longer = np.flatnonzero(sizes >= size)
-            pairs, back = np.unique(states[longer] * self.width + words[begins[longer] + size - 1], return_inverse=True)
-            states[longer] = self._placed(pairs // self.width, pairs % self.width)[back]
-        self.check, self.base = self.check[: self.end + self.width], self.base[: self.end + self.width]
-
-    def _placed(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """States for the children (``parents`` in order) of each state, large families first, each where all its slots are free."""
-        firsts = np.flatnonzero(np.diff(parents, prepend=-1))
-        sizes, out, random = np.diff(firsts, append=len(parents)), np.empty(len(parents), np.int64), np.random.default_rng(0)
-        order = np.argsort(-sizes, kind="stable")
-        families = order[: np.count_nonzero(sizes > 1)]
-        for family in families:
-            self._lengthen(2 * self.width)
-            children = words[firsts[family] :][: sizes[family]]
-            tries = random.integers(self.width - children[0], max(self.end - children[0], self.width - children[0] + 1), 64)
-            free = next((at for at in tries if (self.check[at + children] < 0).all()), None)
-            base = self.end - children[0] if free is None else free
-            out[firsts[family] :][: sizes[family]] = base + children
-            self.check[base + children] = parents[firsts[family]]
-            self.base[parents[firsts[family]]] = base
-            self.end = max(self.end, base + children[-1] + 1)
-        single = firsts[order[len(families) :]]
-        self._lengthen(len(single) + self.width)
-        slots = self.width + np.flatnonzero(self.check[self.width : self.end + len(single)] < 0)[: len(single)]
-        out[single], self.check[slots], self.base[parents[single]] = slots, parents[single], slots - words[single]
-        self.end = max(self.end, slots.max(initial=0) + 1)
-        return out
-
-    def _lengthen(self, room: int) -> None:
-        """See to ``room`` free slots after the last state."""
-        if (more := self.end + room - len(self.check)) > 0:
-            more += len(self.check) // 2
-            self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
-            self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
-
-    def __getstate__(self) -> dict:
-        return {name: getattr(self, name) for name in ("names", "numbers", "check", "base")}
-
-    @cached_property
-    def words(self) -> dict[str, dict[bytes, int]]:
-        """Numbers of words by language; 0 for all others and for the end of a piece, -1 for empty words."""
-        out: dict[str, dict[bytes, int]] = defaultdict(lambda: Numbers({b"": -1}))
-        for name, number in zip(self.names, self.numbers):
-            lang, _, word = name.as_py().rpartition("\t")
-            out[lang][word.encode()] = int(number)
-        del self.names, self.numbers
-        return out
-
-    def state(self, numbers: list[int]) -> int:
-        """Where the phrase ends that has words of these numbers."""
-        at = numbers[0]
-        for number in numbers[1:]:
-            at = int(self.base[at]) + number
-        return at
-
-    def visits(self, lang: str, words: list[bytes]) -> Iterator[np.ndarray]:
-        """States reached after one word from every position, after two, and so on."""
-        numbers = np.fromiter(map(self.words[lang].__getitem__, words), np.int64, len(words))
-        numbers = np.append(numbers[numbers >= 0], 0)
-        at = np.flatnonzero(numbers)
-        states = numbers[at]
-        while len(at):
-            yield states
-            at = at + 1
-            following = self.base[states] + numbers[at]
-            on = (numbers[at] > 0) & (self.check[following] == states)
-            at, states = at[on], following[on]
+def _trie(stretch: Stretch, numbers: np.ndarray, frequent: np.ndarray, ranges: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
+    """States of a trie of the candidates in a stretch, level by level: range, number of the last word, phrase and visits.
 
-
-class Numbers(dict):
-    def __missing__(self, word: bytes) -> int:
-        return 0
-
-
-_NAMED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("state", pa.int64())])
-
-
-def _counted(texts: DataFrame, shard: DataFrame) -> DataFrame:
-    """How often the phrases of a shard, and their words, occur: ``lang``, ``phrase``, ``n``; all words of a language under a NULL phrase."""
-    phrases = shard.toArrow().combine_chunks()
-    sent = texts.sparkSession.sparkContext.broadcast(Trie(phrases["lang"].combine_chunks(), phrases["words"].combine_chunks()))
-    del phrases
-
-    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, totals = sent.value, defaultdict(int)
-        counts = np.zeros(len(trie.check), np.int32)
-        for lang, words in _slabs(batches):
-            totals[lang] += len(words) - words.count(b"") - words.count(b"\n")
-            for states in trie.visits(lang, words):
-                np.add.at(counts, states, 1)
-        met = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(met), pa.string()), pa.array(met), pa.array(counts[met].astype(np.int64))], ["lang", "state", "n"])
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())], ["lang", "state", "n"])
-
-    sums = texts.mapInArrow(visits, "lang string, state long, n long").groupBy("lang", "state").agg(F.sum("n").alias("n")).checkpoint()
-
-    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, seen = sent.value, set()
-        for batch in batches:
-            rows = []
-            for lang, words in zip(batch["lang"].to_pylist(), batch["words"].to_pylist()):
-                numbers = [trie.words[lang][word.encode()] for word in words]
-                rows.append((lang, " ".join(words), trie.state(numbers)))
-                rows += [(lang, word, n) for word, n in zip(words, numbers) if n not in seen]
-                seen.update(numbers)
-            yield pa.RecordBatch.from_pylist([dict(zip(("lang", "phrase", "state"), row)) for row in rows], _NAMED)
-
-    named = shard.mapInArrow(names, "lang string, phrase string, state long").distinct()
-    found = sums.drop("lang").join(named, "state").select("lang", "phrase", "n")
-    return found.unionByName(sums.where("state IS NULL").select("lang", F.lit(None).cast("string").alias("phrase"), "n"))
+    A state is a pair of the state before it and a word; it is met wherever the text goes on from that state with that word.
+    """
+    has = lambda at: frequent[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+    words = pa.array(stretch.words, pa.binary())
+    visits = np.bincount(numbers, minlength=len(words))
+    yield _range_of(np.array(stretch.hashes, np.uint64), ranges)[1:], np.arange(1, len(words)), words[1:], visits[1:]
+    phrases, states, shorter = words, numbers, None
+    for size, (codes, kept) in enumerate(stretch.phrases(numbers, longest), 2):
+        at = np.flatnonzero(kept if shorter is None else kept & shorter[:-1] & shorter[1:])
+        dealt = _range_of(codes[at], ranges)
+        one, other = _bits(dealt, codes[at].astype(np.uint32))
+        found = has(one) & has(other)
+        at, dealt = at[found], dealt[found]
+        pairs, back, visits = np.unique(states[at].astype(np.int64) * len(words) + numbers[at + size - 1], return_inverse=True, return_counts=True)
+        shorter, states, places = np.zeros(len(codes), bool), np.zeros(len(codes), np.int32), np.empty(len(pairs), np.uint64)
+        shorter[at], states[at], places[back] = True, back, dealt
+        last = pairs % len(words)
+        phrases = pc.binary_join_element_wise(phrases.take(pa.array(pairs // len(words))), words.take(pa.array(last)), b" ")
+        yield places, last, phrases, visits
 
 
 def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3) -> DataFrame:
-    """Occurrences of all phrases of 2 to ``longest`` words that occur ``least`` times or more in a language, and of their words.
+    """Occurrences of all words, and phrases of 2 to ``longest`` words, that occur ``least`` times or more in a language.
 
     Takes ``text`` and ``lang`` of each row; a NULL language reads ``und``.  Words are split at spaces and
     tabs, and no phrase crosses punctuation or the end of a line.  Returns ``lang``, ``phrase`` and ``n``;
-    the row without a phrase holds the number of all words.  Some rarer phrases are counted as well.
+    the row without a phrase holds the number of all words.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    candidates = _candidates(texts, _frequent_codes(texts, least, longest), longest).checkpoint()
-    shards = max(1, -(-candidates.count() // SHARD))
-    parts = [_counted(texts, candidates.where(F.pmod(F.xxhash64("lang", "words"), F.lit(shards)) == k)).checkpoint() for k in range(shards)]
-    counts = parts[0]
-    for part in parts[1:]:
-        counts = counts.unionByName(part)
-    # Words and totals come from every shard alike.
-    return counts if shards == 1 else counts.groupBy("lang", "phrase").agg(F.max("n").alias("n"))
+    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE + 1
+    bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_codes(texts, ranges, least, longest))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch, numbers in _stretches(batches, SHARD):
+            langs, owner = np.unique(np.array(stretch.langs, object), return_inverse=True)
+            for dealt, last, phrases, visits in _trie(stretch, numbers, bitmap.value, ranges, longest):
+                group = dealt.astype(np.int64) * len(langs) + owner[last]
+                order = np.argsort(group, kind="stable")
+                group, visits = group[order], visits[order].astype(np.int32)
+                firsts, sizes = _runs(group)
+                lines = pc.binary_join_element_wise(phrases.take(pa.array(order)), b"", b"\n")
+                ends = np.append(0, np.cumsum(pc.binary_length(lines).to_numpy(), dtype=np.int64))
+                text = lines.buffers()[2].to_pybytes() if len(lines) else b""
+                spans = [(at, at + size) for at, size in zip(firsts, sizes)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(group[firsts] // len(langs)),
+                        pa.array(langs[group[firsts] % len(langs)], pa.string()),
+                        pa.array([text[ends[a] : ends[b]] for a, b in spans], pa.binary()),
+                        pa.array([visits[a:b].tobytes() for a, b in spans], pa.binary()),
+                    ],
+                    ["range", "lang", "phrases", "visits"],
+                )
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[pa.Table]] = defaultdict(list)
+        for batch in batches:
+            for lang, phrases, visits in zip(batch["lang"].to_pylist(), batch["phrases"].to_pylist(), batch["visits"]):
+                held[lang].append(pa.table({"phrase": pa.array(phrases.split(b"\n")[:-1], pa.binary()), "n": np.frombuffer(visits.as_buffer(), np.int32)}))
+        for lang, parts in held.items():
+            sums = pa.concat_tables(parts).group_by("phrase").aggregate([("n", "sum")])
+            words = pc.sum(sums.filter(pc.invert(pc.match_substring(sums["phrase"], " ")))["n_sum"]).as_py() or 0
+            sums = sums.filter(pc.greater_equal(sums["n_sum"], least))
+            phrases, n = sums["phrase"].to_pylist() + [None], sums["n_sum"].to_pylist() + [words]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array(phrases, pa.binary()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+
+    packed = texts.mapInArrow(counted, "range long, lang string, phrases binary, visits binary")
+    sums = packed.groupBy("range").applyInArrow(summed, "lang string, phrase binary, n long")
+    counts = sums.withColumn("phrase", F.col("phrase").cast("string")).checkpoint()
+    totals = counts.where("phrase IS NULL").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return counts.where("phrase IS NOT NULL").unionByName(totals.where("n > 0"))
 
 
 def collocations(docs: DataFrame, least: int = 10, longest: int = 3, top: int = 2000, covered: int = 50) -> DataFrame:
