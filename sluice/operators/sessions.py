Sessions: shuffle requests twice instead of five times (client_sessions)

Symptom: client_sessions shuffled several times as much as it read, because hosts and URLs went through every step of finding the sessions.
Evidence: on 2.0 million log lines (65 MB) it wrote 567 MB to shuffles and read 650 MB; the plan had 12 exchanges, and most of them carried a row for each request.
Fix: requests are dealt once by client and half hour. Those of one half hour always belong to one session, so only their first and last times are compared across half hours, and the join that brings back the start of each session uses the partitions that the requests are already in. Equal requests of one second are no longer summed before that first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1012 -> 835 s, shuffle 5.27 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 453 -> 386 MB; at 6 GB of input CPU 4373 -> 3372 s, shuffle 29.59 -> 11.74 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 55 -> 57 s, peak JVM execution memory of a task 805 -> 344 MB; with hot keys, at 1 GB of input CPU 973 -> 673 s, shuffle 5.27 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 453 -> 386 MB.

@@ -6,9 +6,11 @@ event is less than ``gap`` seconds after the previous one.  The obvious plan,
 key to one task; a client sending a third of all requests would then be one
 task.  Here the work is split by time:
 
-1. events are counted per key, instant and item, which combines before the shuffle;
-2. a window per (key, time chunk) finds the runs inside each chunk;
-3. the runs of a key, few as they are, are joined to sessions over the chunks' edges.
+1. events are dealt by key and stretch of time; a stretch is no longer than the gap, so that
+   a key's events in it belong to one session;
+2. the first and last times of a key's stretches, few as they are, tell when the session of
+   each stretch began;
+3. events are counted per session, first of all within their stretches.
 """
 
 from __future__ import annotations
@@ -26,32 +28,29 @@ def sessions(
 
     ``count`` tells how many events a row stands for (default: one).  Events with equal times stay
     together, those with a NULL key make sessions of their own, those with a NULL time are left
-    out.  NULL items are not counted as distinct ones.
+    out.  NULL items are not counted as distinct ones.  Stretches are at most ``chunk_s`` long.
     """
     gap = gap_s * MICROS
     t = F.unix_micros(F.col(time_col))
-    # Both uses of these counts need the same columns, so Spark reads the events once and shares the shuffle.
-    counts = (
-        events.where(F.col(time_col).isNotNull())
-        .select(F.col(key).alias("_key"), F.col(item).alias("_item"), t.alias("_t"), (F.lit(1) if count is None else count).alias("_n"))
-        .groupBy("_key", "_item", "_t").agg(F.sum("_n").alias("_n")).where("_n > 0")
-    )
-    # These frames take in all rows of equal time, so ties cannot fall into different runs.
-    in_chunk = Window.partitionBy("_key", F.floor(F.col("_t") / F.lit(chunk_s * MICROS))).orderBy("_t")
-    before = F.lag("_t").over(in_chunk)
-    counts = counts.withColumn("_opens", F.when(before.isNull() | (F.col("_t") - before >= gap), F.col("_t")))
-    counts = counts.withColumn("_run", F.max("_opens").over(in_chunk))
-
-    per_key = Window.partitionBy("_key").orderBy("_run")
-    runs = counts.groupBy("_key", "_run").agg(F.max("_t").alias("_last"))
+    stretch = t - F.pmod(t, F.lit(max(1, min(gap, chunk_s * MICROS))))
+    # NULL keys become '' and others get a space in front: a join on equal keys then keeps them all and needs no other partitions.
+    dealt = events.select(
+        F.coalesce(F.concat(F.lit(" "), F.col(key)), F.lit("")).alias("_key"), stretch.alias("_stretch"), F.col(item).alias("_item"), t.alias("_t"),
+        (F.lit(1) if count is None else count).alias("_n"),
+    ).where("_stretch IS NOT NULL AND _n > 0").repartition("_key", "_stretch")
+
+    # The filter holds for every stretch.  With it both uses of the events need the same columns, so Spark reads them once and shares the shuffle.
+    edges = dealt.groupBy("_key", "_stretch").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max(F.hash("_item", "_n")).alias("_columns")
+    ).where("_columns IS NOT NULL")
+    per_key = Window.partitionBy("_key").orderBy("_stretch")
     before = F.lag("_last").over(per_key)
-    runs = runs.withColumn("_opens", F.when(before.isNull() | (F.col("_run") - before >= gap), F.col("_run")))
-    runs = runs.select(F.col("_key").alias("_k"), F.col("_run").alias("_r"), F.max("_opens").over(per_key).alias("_session"))
+    edges = edges.withColumn("_opens", F.when(before.isNull() | (F.col("_first") - before >= gap), F.col("_first")))
+    begun = edges.select("_key", "_stretch", F.max("_opens").over(per_key).alias("_session"))
 
-    joined = counts.join(runs, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_run") == F.col("_r")))
-    return joined.groupBy("_key", "_session").agg(
+    return dealt.join(begun, ["_key", "_stretch"]).groupBy("_key", "_session").agg(
         F.max("_t").alias("_end"), F.sum("_n").cast("bigint").alias("requests"), F.count_distinct("_item").alias("distinct_items")
     ).select(
-        F.col("_key").alias(key), F.timestamp_micros("_session").alias("session_start"),
+        F.expr("IF(_key = '', NULL, substring(_key, 2))").cast(events.schema[key].dataType).alias(key), F.timestamp_micros("_session").alias("session_start"),
         F.timestamp_micros("_end").alias("session_end"), "requests", "distinct_items",
     )

@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from sluice.operators.sessions import sessions
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -47,3 +49,20 @@ def test_log_is_read_once(spark):
     plan = sessions(events, "host", "ts", "url", 1800)
     plan.collect()
     assert "ReusedExchange" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_items_are_shuffled_twice(spark):
+    """Once to their stretches of time and once to their sessions; other shuffles hold totals only."""
+    events = spark.range(1000).selectExpr("CAST(id % 7 AS STRING) host", "timestamp_seconds(id * 300) ts", "CAST(id AS STRING) url")
+    plan = sessions(events, "host", "ts", "url", 1800)._jdf.queryExecution().executedPlan().toString()
+    # The first of them stands in the plan twice and runs once.
+    assert plan.count("Exchange hashpartitioning") <= 6
+
+
+def test_null_items_counts_and_times_before_1970(spark):
+    rows = [("a", -25, "x", 2), ("a", -6, None, 1), ("a", 13, "x", 3), ("a", 33, None, 1), ("a", 52, "y", 0), ("a", 53, "y", None),
+            (None, -1, "x", 1), (None, 18, "y", 1), (None, 18, "y", 1), ("", 18, None, 4)]
+    events = spark.createDataFrame(rows, "host string, s long, url string, n long").selectExpr("host", "timestamp_seconds(s) ts", "url", "n")
+    got = sessions(events, "host", "ts", "url", 20, count=F.col("n"))
+    found = {tuple(r) for r in got.select("host", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "requests", "distinct_items").collect()}
+    assert found == {("a", -25, 13, 6, 1), ("a", 33, 33, 1, 0), (None, -1, 18, 3, 2), ("", 18, 18, 4, 0)} and got.count() == 4
