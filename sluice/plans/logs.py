@@ -141,7 +141,8 @@ def url_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _top(df: DataFrame, time_col: str, key: str, window_s: int, slide_s: int, k: int) -> DataFrame:
-    segs = sliding_segments(df, F.col(time_col), [key], window_s, slide_s, {"count": F.lit(1)})
+    # Pieces of windows a second apart last minutes; of rarer windows they last days, too long for one task to sum up all keys.
+    segs = sliding_segments(df, F.col(time_col), [key], window_s, slide_s, {"count": F.lit(1)}, ranked=slide_s == SLIDE_S)
     ranked = ranked_windows(segs, slide_s, key, "count", k)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), key, "count")
 
